@@ -18,3 +18,14 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from a dataset folder."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartition ``df`` when it has fewer partitions than the cluster has
+    task slots (a small file stored as one row group is read by one task),
+    so that heavy per-row work runs in parallel. Larger inputs, already split
+    into enough partitions by the scan, are left alone and pay no shuffle."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
