@@ -40,9 +40,9 @@ PRICE_PARSE_SQL = """
 WITH t AS (
   SELECT listing_id, scraped_at, trim(price, ' \t') AS s FROM listings
 )
-SELECT listing_id, scraped_at, CAST(s AS DOUBLE) AS price
+SELECT listing_id, scraped_at, CAST(regexp_replace(s, '[dDfF]$', '') AS DOUBLE) AS price
 FROM t
-WHERE regexp_matches(s, '^[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?$')
+WHERE regexp_matches(s, '^[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?[dDfF]?$')
    OR regexp_matches(lower(s), '^[+-]?(nan|inf|infinity)$')
 """
 
@@ -68,8 +68,8 @@ c AS (
     WHEN price IS NULL THEN 'null'
     WHEN s = '' THEN 'blank'
     WHEN regexp_matches(lower(s), '^[+-]?(nan|inf|infinity)$') THEN 'non_finite'
-    WHEN regexp_matches(s, '^[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?$')
-      THEN CASE WHEN isinf(CAST(s AS DOUBLE)) THEN 'non_finite' ELSE 'parsed' END
+    WHEN regexp_matches(s, '^[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?[dDfF]?$')
+      THEN CASE WHEN isinf(CAST(regexp_replace(s, '[dDfF]$', '') AS DOUBLE)) THEN 'non_finite' ELSE 'parsed' END
     ELSE 'junk' END AS outcome
   FROM t
 )
@@ -86,8 +86,8 @@ def price_mean_variance(spark: SparkSession, folder: str) -> DataFrame:
 _PARSED_CTE = """
 WITH t AS (SELECT *, trim(price, ' \t') AS s FROM listings),
 p AS (
-  SELECT *, CAST(s AS DOUBLE) AS v FROM t
-  WHERE regexp_matches(s, '^[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?$')
+  SELECT *, CAST(regexp_replace(s, '[dDfF]$', '') AS DOUBLE) AS v FROM t
+  WHERE regexp_matches(s, '^[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?[dDfF]?$')
      OR regexp_matches(lower(s), '^[+-]?(nan|inf|infinity)$')
 )
 """

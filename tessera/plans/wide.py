@@ -117,8 +117,8 @@ def wide_minibatch_fit(spark: SparkSession, folder: str) -> DataFrame:
     losses, penalties = _config_columns(ALL_FITS)
     last = hist.filter(F.col("iteration") == MAX_ITER)
     return last.select(
-        losses.getItem(F.col("fit")).alias("loss"),
-        penalties.getItem(F.col("fit")).alias("penalty"),
+        F.get(losses, F.col("fit")).alias("loss"),
+        F.get(penalties, F.col("fit")).alias("penalty"),
         F.posexplode("weights").alias("pos", "weight"),
     ).select("loss", "penalty", (F.col("pos") + 1).cast("int").alias("slot"), "weight")
 
@@ -129,8 +129,8 @@ def wide_minibatch_history(spark: SparkSession, folder: str) -> DataFrame:
     hist = _history(spark, folder, ALL_FITS)
     losses, penalties = _config_columns(ALL_FITS)
     return hist.select(
-        losses.getItem(F.col("fit")).alias("loss"),
-        penalties.getItem(F.col("fit")).alias("penalty"),
+        F.get(losses, F.col("fit")).alias("loss"),
+        F.get(penalties, F.col("fit")).alias("penalty"),
         "iteration",
         "batch",
         "loss_value",
@@ -148,7 +148,7 @@ def wide_minibatch_given_start(spark: SparkSession, folder: str) -> DataFrame:
     hist = _history(spark, folder, configs, starts)
     ids = F.array(*[F.lit(ws.set_id).cast("long") for ws in sets])
     last = hist.filter(F.col("iteration") == MAX_ITER)
-    return last.select(ids.getItem(F.col("fit")).alias("set_id"), F.posexplode("weights").alias("pos", "weight")).select(
+    return last.select(F.get(ids, F.col("fit")).alias("set_id"), F.posexplode("weights").alias("pos", "weight")).select(
         "set_id", (F.col("pos") + 1).cast("int").alias("slot"), "weight"
     )
 
