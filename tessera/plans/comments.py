@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tessera.operators import classification as C
 from tessera.operators import text as X
 from tessera.sources.storage import fresh_folder
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import fit_partitions, read_table, spread
 
 ID = "comment_id"
 TEXT = "comment_text"
@@ -232,24 +232,42 @@ def _persist(df: DataFrame) -> DataFrame:
     return df
 
 
-def _tfidf_scores(prepared: DataFrame, labels: Sequence[str], m: int, cached: list) -> DataFrame:
-    """Test-row scores (label, score, truth) of per-label models on width m."""
+def _tfidf_features(prepared: DataFrame, labels: Sequence[str], m: int, cached: list) -> DataFrame:
+    """TF-IDF features at width m (IDF from training rows), cached."""
     tf = X.hashing_tf(prepared, "tokens", "tf", m)
     idf = X.fit_idf(tf.filter(F.col("side") == "train"), "tf", "features")
     feats = _persist(idf.transform(tf).select(ID, "side", *labels, "features"))
     cached.append(feats)
-    models = C.fit_multilabel_logistic(feats.filter(F.col("side") == "train"), "features", labels, MAX_ITER)
-    scored = models.transform(feats.filter(F.col("side") == "test"))
-    return C.positive_scores(scored, [ID], labels, with_truth=True)
+    return feats
 
 
-def _w2v_scores(prepared: DataFrame, labels: Sequence[str], cached: list) -> DataFrame:
+def _w2v_features(prepared: DataFrame, labels: Sequence[str], cached: list) -> DataFrame:
+    """Averaged word vectors (learned on training rows), cached."""
     model = _word2vec(prepared)
     feats = _persist(model.transform(prepared).select(ID, "side", *labels, F.col("w2v").alias("features")))
     cached.append(feats)
-    models = C.fit_multilabel_logistic(feats.filter(F.col("side") == "train"), "features", labels, MAX_ITER)
-    scored = models.transform(feats.filter(F.col("side") == "test"))
-    return C.positive_scores(scored, [ID], labels, with_truth=True)
+    return feats
+
+
+def _test_scores(settings: Sequence[tuple[dict, DataFrame]], labels: Sequence[str]) -> DataFrame:
+    """Fit one logistic model per (setting, label) on training rows, all fits
+    side by side, and score the test rows: tags..., comment_id, label, score,
+    truth."""
+    tasks = []
+    for _, feats in settings:
+        train = feats.filter(F.col("side") == "train")
+        train = fit_partitions(train, feats.count())
+        tasks.extend((train, "features", l) for l in labels)
+    models = C.fit_logistic_models(tasks, MAX_ITER)
+    frames = []
+    for i, (tags, feats) in enumerate(settings):
+        stage = PipelineModel(stages=models[i * len(labels) : (i + 1) * len(labels)])
+        scored = C.positive_scores(stage.transform(feats.filter(F.col("side") == "test")), [ID], labels, with_truth=True)
+        frames.append(scored.select(*[F.lit(v).alias(k) for k, v in tags.items()], ID, "label", "score", "truth"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def _materialize(spark: SparkSession, df: DataFrame, job: str, cached: list) -> DataFrame:
@@ -268,12 +286,8 @@ def tfidf_auc(spark: SparkSession, comments: DataFrame, job: str = "comments_tfi
     """num_features, label, auc of per-label TF-IDF logistic models."""
     labels = labels_of(comments)
     cached = [_persist(prepare(comments))]
-    frames = [
-        _tfidf_scores(cached[0], labels, m, cached).withColumn("num_features", F.lit(m)) for m in WIDTHS
-    ]
-    scores = frames[0]
-    for f in frames[1:]:
-        scores = scores.unionByName(f)
+    settings = [({"num_features": m}, _tfidf_features(cached[0], labels, m, cached)) for m in WIDTHS]
+    scores = _test_scores(settings, labels)
     auc = C.roc_auc(scores, "score", "truth", ["num_features", "label"]).select("num_features", "label", "auc")
     return _materialize(spark, auc, job, cached)
 
@@ -287,7 +301,7 @@ def word2vec_auc(spark: SparkSession, comments: DataFrame, job: str = "comments_
     """label, auc of per-label logistic models on averaged word vectors."""
     labels = labels_of(comments)
     cached = [_persist(prepare(comments))]
-    scores = _w2v_scores(cached[0], labels, cached)
+    scores = _test_scores([({}, _w2v_features(cached[0], labels, cached))], labels)
     auc = C.roc_auc(scores, "score", "truth", ["label"]).select("label", "auc")
     return _materialize(spark, auc, job, cached)
 
@@ -302,16 +316,11 @@ def featurizer_comparison(spark: SparkSession, comments: DataFrame) -> DataFrame
     Word2Vec on one split and one tokenization, written as one table."""
     labels = labels_of(comments)
     cached = [_persist(prepare(comments))]
-    frames = [
-        _tfidf_scores(cached[0], labels, m, cached).withColumn("featurizer", F.lit("tfidf")).withColumn("num_features", F.lit(m))
-        for m in WIDTHS
+    settings = [
+        ({"featurizer": "tfidf", "num_features": m}, _tfidf_features(cached[0], labels, m, cached)) for m in WIDTHS
     ]
-    frames.append(
-        _w2v_scores(cached[0], labels, cached).withColumn("featurizer", F.lit("word2vec")).withColumn("num_features", F.lit(W2V_SIZE))
-    )
-    scores = frames[0]
-    for f in frames[1:]:
-        scores = scores.unionByName(f)
+    settings.append(({"featurizer": "word2vec", "num_features": W2V_SIZE}, _w2v_features(cached[0], labels, cached)))
+    scores = _test_scores(settings, labels)
     auc = C.roc_auc(scores, "score", "truth", ["featurizer", "num_features", "label"])
     return _materialize(spark, auc.select("featurizer", "num_features", "label", "auc"), "comments_featurizer_comparison", cached)
 
@@ -329,7 +338,8 @@ def comments_tfidf_logistic_scores(spark: SparkSession, folder: str) -> DataFram
     comments = _comments(spark, folder)
     labels = labels_of(comments)
     cached = [_persist(prepare(comments))]
-    scores = _tfidf_scores(cached[0], labels, SCORING_WIDTH, cached).select(ID, "label", "score")
+    feats = _tfidf_features(cached[0], labels, SCORING_WIDTH, cached)
+    scores = _test_scores([({}, feats)], labels).select(ID, "label", "score")
     return _materialize(spark, scores, "comments_tfidf_logistic_scores", cached)
 
 
@@ -338,7 +348,7 @@ def comments_word2vec_logistic_scores(spark: SparkSession, folder: str) -> DataF
     comments = _comments(spark, folder)
     labels = labels_of(comments)
     cached = [_persist(prepare(comments))]
-    scores = _w2v_scores(cached[0], labels, cached).select(ID, "label", "score")
+    scores = _test_scores([({}, _w2v_features(cached[0], labels, cached))], labels).select(ID, "label", "score")
     return _materialize(spark, scores, "comments_word2vec_logistic_scores", cached)
 
 
@@ -392,7 +402,7 @@ def scoring_pipeline(train: DataFrame, labels: Sequence[str], width: int = SCORI
     idf = X.fit_idf(base, "tf", "features")
     feats = _persist(idf.transform(base))
     try:
-        models = C.fit_multilabel_logistic(feats, "features", labels, MAX_ITER)
+        models = C.fit_multilabel_logistic(fit_partitions(feats, feats.count()), "features", labels, MAX_ITER)
     finally:
         feats.unpersist()
     return PipelineModel(stages=[fill, tok, htf, idf, *models.stages])

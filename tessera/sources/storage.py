@@ -16,7 +16,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_FOLDER = "tessera"
 
@@ -84,3 +84,14 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
         return []
     names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
     return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and return a
+    frame that reads it back, cutting the lineage. Unlike a cache, the copy
+    survives the loss of executors."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(work_root(spark))
+    return df.checkpoint(eager=True)

@@ -29,3 +29,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+def fit_partitions(df: DataFrame, rows: int, rows_per_task: int = 100_000) -> DataFrame:
+    """Coalesce ``df`` (of ``rows`` rows) to about ``rows_per_task`` rows per
+    partition when it has more partitions than that. Iterative learners run
+    one or two stages per step, and on small inputs the per-task cost of many
+    tiny partitions dominates; large inputs keep their partitions."""
+    want = max(1, -(-rows // rows_per_task))
+    if df.rdd.getNumPartitions() > want:
+        return df.coalesce(want)
+    return df
