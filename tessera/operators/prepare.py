@@ -1,0 +1,45 @@
+"""Row preparation operators: numeric filtering, text filling, label
+discovery, hash splits and packed-vector unpacking."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.functions.parsing import parse_number
+from tessera.operators.regression import unpack_labeled_vector, validate_packed
+from tessera.operators.text import fill_missing_text, hash_split, label_columns, labels_long
+
+__all__ = [
+    "numeric_filter",
+    "fill_missing_text",
+    "label_columns",
+    "labels_long",
+    "train_test_split",
+    "unpack_labeled_vector",
+    "validate_packed",
+]
+
+
+def numeric_filter(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Keep rows whose text column ``col`` parses as a number (see
+    ``tessera.functions.parsing``), with the value as double in ``out``
+    (default: replaces ``col``). A header line read as data, blanks, short rows
+    and junk are dropped."""
+    target = out or col
+    return df.withColumn(target, parse_number(col)).filter(F.col(target).isNotNull())
+
+
+def train_test_split(df: DataFrame, key: str, test_fraction: float = 0.25, seed: int | None = None, side: str = "side") -> DataFrame:
+    """Add ``side`` ('train' or 'test') from a hash of ``key``: about
+    ``test_fraction`` of keys go to test, equal keys always to the same side,
+    independent of partitioning and row order. A ``seed`` salts the hash to
+    draw a different split."""
+    if not 0.0 <= test_fraction <= 1.0:
+        raise ValueError("test_fraction must be between 0 and 1")
+    train_percent = int(round((1.0 - test_fraction) * 100))
+    if seed is None:
+        return hash_split(df, key, train_percent, side)
+    salted = F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))
+    bucket = F.pmod(F.conv(F.substring(F.md5(salted), 1, 8), 16, 10).cast("long"), F.lit(100))
+    return df.withColumn(side, F.when(bucket < train_percent, F.lit("train")).otherwise(F.lit("test")))

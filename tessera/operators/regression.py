@@ -593,3 +593,94 @@ def _history_by_steps(spark, rows, n_total, configs, w0s, step, max_iter, batch_
     finally:
         batched.unpersist()
     return spark.createDataFrame(out, HISTORY_SCHEMA)
+
+
+# ------------------------------------------------------ single-set shortcuts
+
+
+def _one(w: Sequence[float], intercept: float | None) -> list[WeightSet]:
+    return [WeightSet(0, tuple(float(v) for v in w), None if intercept is None else float(intercept))]
+
+
+def mse_loss(df: DataFrame, x: str, y: str, w: Sequence[float], intercept: float | None = None) -> float:
+    """Mean of ``r^2`` for one weight vector."""
+    return float(loss_table(df, x, y, _one(w, intercept)).first()["mse"])
+
+
+def mae_loss(df: DataFrame, x: str, y: str, w: Sequence[float], intercept: float | None = None) -> float:
+    """Mean of ``|r|`` for one weight vector."""
+    return float(loss_table(df, x, y, _one(w, intercept)).first()["mae"])
+
+
+def _gradient(df, x, y, w, intercept, col) -> list[float]:
+    rows = gradient_table(df, x, y, _one(w, intercept)).collect()
+    return [float(r[col]) for r in sorted(rows, key=lambda r: r["slot"])]
+
+
+def mse_gradient(df: DataFrame, x: str, y: str, w: Sequence[float], intercept: float | None = None) -> list[float]:
+    """``(2/n) sum r x`` per slot (intercept last when given)."""
+    return _gradient(df, x, y, w, intercept, "mse_gradient")
+
+
+def mae_gradient(df: DataFrame, x: str, y: str, w: Sequence[float], intercept: float | None = None) -> list[float]:
+    """``(1/n) sum sign(r) x`` per slot, ``sign(0) = 0``."""
+    return _gradient(df, x, y, w, intercept, "mae_gradient")
+
+
+def _objective(df, x, y, w, intercept, loss, penalty) -> tuple[float, list[float]]:
+    check_loss_penalty(loss, penalty)
+    row = objective_table(df, x, y, _one(w, intercept), penalty).filter(F.col("loss") == loss).first()
+    return float(row["objective"]), [float(v) for v in row["gradient"]]
+
+
+def l1_objective(df: DataFrame, x: str, y: str, w: Sequence[float], loss: str = "mse", intercept: float | None = None) -> tuple[float, list[float]]:
+    """Loss plus ``sum |w|``, and its subgradient (loss gradient plus sign(w))."""
+    return _objective(df, x, y, w, intercept, loss, "l1")
+
+
+def l2_objective(df: DataFrame, x: str, y: str, w: Sequence[float], loss: str = "mse", intercept: float | None = None) -> tuple[float, list[float]]:
+    """Loss plus ``sum w^2``, and its gradient (loss gradient plus 2w)."""
+    return _objective(df, x, y, w, intercept, loss, "l2")
+
+
+def fit_ols(df: DataFrame, x: str, y: str, k: int, fit_intercept: bool = False) -> np.ndarray:
+    """``w = (X'X)^-1 X'y`` from one aggregate; fails on a singular system."""
+    return solve_normal(gram(df, x, y, k, fit_intercept))
+
+
+def fit_ridge(df: DataFrame, x: str, y: str, k: int, alpha: float = 1.0, fit_intercept: bool = False) -> np.ndarray:
+    """``w = (X'X + alpha I)^-1 X'y``; alpha is not scaled by the row count."""
+    return solve_normal(gram(df, x, y, k, fit_intercept), alpha)
+
+
+def fit_full_batch_gd(
+    df: DataFrame, x: str, y: str, k: int, max_iter: int = 200, step: float = 0.01, tol: float = 1e-4,
+    fit_intercept: bool = True, start: Sequence[float] | None = None,
+) -> DescentResult:
+    """Full-batch gradient descent on squared loss (see ``full_batch_descent``)."""
+    return full_batch_descent(gram(df, x, y, k, fit_intercept), step, max_iter, tol, start)
+
+
+def fit_minibatch_gd(
+    df: DataFrame, order_by: str, x: str, y: str, k: int, loss: str = "mse", penalty: str = "none",
+    step: float = 1e-3, max_iter: int = 300, batch_size: int = 30, fit_intercept: bool = False,
+    start: Sequence[float] | None = None, penalty_weight: float = 1.0,
+) -> np.ndarray:
+    """Weights after ``max_iter`` mini-batch steps (see ``minibatch_history``)."""
+    hist = training_history(df, order_by, x, y, k, loss, penalty, step, max_iter, batch_size, fit_intercept, start, penalty_weight)
+    return np.array(hist.filter(F.col("iteration") == max_iter).first()["weights"])
+
+
+def training_history(
+    df: DataFrame, order_by: str, x: str, y: str, k: int, loss: str = "mse", penalty: str = "none",
+    step: float = 1e-3, max_iter: int = 300, batch_size: int = 30, fit_intercept: bool = False,
+    start: Sequence[float] | None = None, penalty_weight: float = 1.0,
+) -> DataFrame:
+    """Per iteration: batch, loss_value, penalty_value and objective taken
+    before that step's update, and the weights after it."""
+    cfg = [FitConfig(loss, penalty, 0 if start is not None else None)]
+    hist = minibatch_history(
+        df, order_by, x, y, k, cfg, {0: list(start)} if start is not None else None, step, max_iter, batch_size,
+        fit_intercept, penalty_weight,
+    )
+    return hist.drop("fit").withColumn("objective", F.col("loss_value") + F.col("penalty_value"))

@@ -108,14 +108,10 @@ class BatchStateStore:
 
     def states(self) -> DataFrame:
         """One state row per committed batch, with its ``batch`` identity."""
-        frames = []
-        for b in self.batches():
-            path = self.committed_attempt(b)
-            frames.append(read_moment_states(self.spark, path).withColumn("batch", F.lit(b)))
-        if not frames:
+        paths = [self.committed_attempt(b) for b in self.batches()]
+        if not paths:
             schema = "n bigint, mean double, var_pop double, batch string"
             return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        df = self.spark.read.option("basePath", self.root).parquet(*paths)
+        typed = _typed(df, []).withColumn("batch", F.col("batch").cast("string"))
+        return typed.select("n", "mean", "var_pop", "batch")

@@ -219,3 +219,30 @@ def test_history_first_iteration_has_zero_weights(spark, sf001):
     hist = wide.wide_minibatch_history(spark, sf001).filter("iteration = 1").collect()
     assert len(hist) == 6
     assert all(r["penalty_value"] == 0 and r["batch"] == 0 for r in hist)
+
+
+def test_named_operators(spark, tiny):
+    assert R.mse_loss(tiny, "x", "y", [1.0, 1.0]) == pytest.approx(5 / 3)
+    assert R.mae_loss(tiny, "x", "y", [1.0, 1.0]) == pytest.approx(1.0)
+    assert R.mse_gradient(tiny, "x", "y", [1.0, 1.0]) == pytest.approx([-4 / 3, -2])
+    assert R.mae_gradient(tiny, "x", "y", [1.0, 1.0]) == pytest.approx([-1 / 3, -2 / 3])
+    assert R.l1_objective(tiny, "x", "y", [1.0, 1.0])[1] == pytest.approx([-1 / 3, -1])
+    assert R.l2_objective(tiny, "x", "y", [1.0, 1.0])[1] == pytest.approx([2 / 3, 0])
+    assert list(R.fit_ols(tiny, "x", "y", 2)) == pytest.approx([4 / 3, 7 / 3])
+    assert list(R.fit_ridge(tiny, "x", "y", 2, 1.0)) == pytest.approx([9 / 8, 13 / 8])
+    hist = R.training_history(tiny, "id", "x", "y", 2, "mse", "l2", step=0.1, max_iter=4, batch_size=2)
+    assert [r["batch"] for r in hist.orderBy("iteration").collect()] == [0, 1, 0, 1]
+    w = R.fit_minibatch_gd(tiny, "id", "x", "y", 2, step=0.1, max_iter=4, batch_size=2)
+    assert len(w) == 2
+
+
+def test_train_test_split_operator(spark, sf001):
+    from tessera.operators.prepare import numeric_filter, train_test_split
+
+    df = spark.read.parquet(f"{sf001}/comments.parquet")
+    a = train_test_split(df, "comment_id").groupBy("side").count().collect()
+    assert {r["side"] for r in a} == {"train", "test"}
+    b = train_test_split(df, "comment_id", seed=7).select("comment_id", "side")
+    assert b.groupBy("comment_id").agg(F.countDistinct("side").alias("k")).filter("k > 1").count() == 0
+    nums = spark.createDataFrame([("12",), ("x",), (None,)], "t string")
+    assert [r["t"] for r in numeric_filter(nums, "t").collect()] == [12.0]
