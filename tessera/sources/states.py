@@ -113,5 +113,4 @@ class BatchStateStore:
             schema = "n bigint, mean double, var_pop double, batch string"
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.option("basePath", self.root).parquet(*paths)
-        typed = _typed(df, []).withColumn("batch", F.col("batch").cast("string"))
-        return typed.select("n", "mean", "var_pop", "batch")
+        return _typed(df.withColumn("batch", F.col("batch").cast("string")), ["batch"]).select("n", "mean", "var_pop", "batch")
