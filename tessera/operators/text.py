@@ -22,7 +22,6 @@ from collections.abc import Sequence
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, Tokenizer, Word2Vec, Word2VecModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SPARSE_SCHEMA = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
 
@@ -106,16 +105,34 @@ def idf_table(spark: SparkSession, model: IDFModel, num_features: int) -> DataFr
     return spark.createDataFrame(rows, "num_features int, bucket int, df bigint, idf double")
 
 
+TOKENS_PER_TRAINING_PARTITION = 5_000_000
+
+
+def word2vec_partitions(train: DataFrame, tokens: str, per_partition: int = TOKENS_PER_TRAINING_PARTITION) -> int:
+    """Training partitions for Word2Vec: one per ``per_partition`` tokens.
+
+    The count depends on the data only (not on the cluster), so a fixed seed
+    still gives the same vectors; small corpora train in one partition,
+    exactly like MLlib's default, and large ones are not forced into one task.
+    """
+    total = train.agg(F.sum(F.size(tokens)).alias("t")).first()["t"] or 0
+    return max(1, -(-int(total) // per_partition))
+
+
 def fit_word2vec(
     train: DataFrame, tokens: str, out: str, seed: int, vector_size: int = 100, min_count: int = 5,
-    window_size: int = 5, max_iter: int = 1, num_partitions: int = 1, order_by: str | None = None,
+    window_size: int = 5, max_iter: int = 1, num_partitions: int | None = None, order_by: str | None = None,
 ) -> Word2VecModel:
     """Learn word vectors from training token arrays.
 
     Word2Vec's result depends on the order it sees sentences in, so the rows
-    are sorted by ``order_by`` first when given. ``num_partitions`` above 1
-    trains in parallel at some cost in quality.
+    are sorted by ``order_by`` first when given. ``num_partitions`` defaults
+    to ``word2vec_partitions``; more partitions train in parallel at some
+    cost in quality. The vocabulary (tokens seen ``min_count`` times) is
+    gathered on the driver, as MLlib does.
     """
+    if num_partitions is None:
+        num_partitions = word2vec_partitions(train, tokens)
     data = train.select(tokens)
     if order_by is not None:
         data = train.orderBy(order_by).select(tokens)
@@ -134,5 +151,3 @@ def token_occurrences(df: DataFrame, tokens: str, min_count: int = 1) -> DataFra
     occ = df.select(F.explode(tokens).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     return occ.filter(F.col("occurrences") >= min_count)
 
-
-STRING = T.StringType()
