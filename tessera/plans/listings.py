@@ -16,7 +16,7 @@ from tessera.operators.joins import join_small
 from tessera.operators.moments import mean_variance, merge_moments, partial_moments
 from tessera.sources.csv import csv_column_scan
 from tessera.sources.states import read_moment_states, write_moment_states
-from tessera.sources.storage import fresh_folder
+from tessera.sources.storage import fresh_folder, materialize
 from tessera.sources.tables import read_table
 
 PRICE_FIELD = 9
@@ -151,7 +151,7 @@ def price_moments_rollup(spark: SparkSession, folder: str) -> DataFrame:
     areas."""
     listings = read_table(spark, folder, "listings")
     rows = parsed_prices(listings, F.btrim(F.col("area"), F.lit(" \t")).alias("area"), "district")
-    district = partial_moments(rows, "price", ["area", "district"]).cache()
+    district = materialize(partial_moments(rows, "price", ["area", "district"]))
     area = merge_moments(district, "area", with_var_samp=False)
     total = merge_moments(area, None, with_var_samp=False)
     cols = ["level", "area", "district", "n", "mean", "var_pop"]
