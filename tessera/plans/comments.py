@@ -155,10 +155,10 @@ def comments_hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
     prepared = X.tokenize(X.fill_missing_text(_comments(spark, folder), [TEXT]), TEXT, "tokens")
     for m in WIDTHS:
         prepared = X.hashing_tf(prepared, "tokens", f"tf_{m}", m)
-    entries = [
-        F.transform(X.sparse_entries(f"tf_{m}"), lambda e, m=m: F.struct(F.lit(m).alias("num_features"), e["bucket"].alias("bucket"), e["value"].alias("tf")))
-        for m in WIDTHS
-    ]
+    def tagged(m: int):
+        return lambda e: F.struct(F.lit(m).alias("num_features"), e["bucket"].alias("bucket"), e["value"].alias("tf"))
+
+    entries = [F.transform(X.sparse_entries(f"tf_{m}"), tagged(m)) for m in WIDTHS]
     out = prepared.select(ID, F.explode(F.concat(*entries)).alias("__e"))
     return out.select(F.col("__e.num_features").alias("num_features"), ID, F.col("__e.bucket").alias("bucket"), F.col("__e.tf").alias("tf"))
 

@@ -246,3 +246,30 @@ def test_train_test_split_operator(spark, sf001):
     assert b.groupBy("comment_id").agg(F.countDistinct("side").alias("k")).filter("k > 1").count() == 0
     nums = spark.createDataFrame([("12",), ("x",), (None,)], "t string")
     assert [r["t"] for r in numeric_filter(nums, "t").collect()] == [12.0]
+
+
+def test_wide_fit_predict_uses_the_mae_l1_minibatch_weights(spark, sf001):
+    fit = wide.wide_minibatch_fit(spark, sf001).filter("loss = 'mae' AND penalty = 'l1'").collect()
+    w = [r["weight"] for r in sorted(fit, key=lambda r: r["slot"])]
+    rows = spark.read.parquet(f"{sf001}/wide_points.parquet").collect()
+    want = {r["row_id"]: float(np.dot(r["features"], w)) for r in rows}
+    got = {r["row_id"]: r["prediction"] for r in wide.wide_regression_fit_predict(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-12)
+
+
+def test_points_ols_matches_numpy(spark, sf001):
+    rows = [r["features"] for r in spark.read.parquet(f"{sf001}/points.parquet").collect()]
+    data = np.array([f for f in rows if f is not None and len(f) == 4])
+    Xm = np.hstack([data[:, :3], np.ones((len(data), 1))])
+    want = np.linalg.lstsq(Xm, data[:, 3], rcond=None)[0]
+    got = [r["weight"] for r in sorted(points.points_ols_fit(spark, sf001).collect(), key=lambda r: r["slot"])]
+    np.testing.assert_allclose(got, want, rtol=1e-8, atol=1e-10)
+
+
+def test_model_roundtrip_scores_identically(spark, sf001):
+    out = points.regression_model_roundtrip(spark, sf001).collect()
+    assert len(out) == spark.read.parquet(f"{sf001}/points.parquet").count()
+    for r in out:
+        assert repr(r["original"]) == repr(r["loaded"]) == repr(r["staged"])

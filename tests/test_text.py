@@ -171,3 +171,40 @@ def test_classifiers_separate_planted_text(spark):
 )
 def test_comment_jobs_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+def test_hashed_counts_sum_to_token_counts(spark, odd):
+    tf = comments.comments_hashed_tf(spark, odd)
+    sums = tf.groupBy("num_features", "comment_id").agg(F.sum("tf").alias("s"))
+    counts = comments.comments_token_counts(spark, odd).groupBy("comment_id").agg(F.sum("tokens").alias("t"))
+    # repeated comment ids are copies, so compare per id over all their rows
+    per_id = sums.groupBy("num_features", "comment_id").agg(F.sum("s").alias("s"))
+    joined = per_id.join(counts, "comment_id")
+    assert joined.filter(F.col("s") != F.col("t")).count() == 0
+    assert {r["num_features"] for r in tf.select("num_features").distinct().collect()} == {500, 1000, 2000}
+
+
+def test_tfidf_is_tf_times_training_idf(spark, sf001):
+    tf = comments.comments_hashed_tf(spark, sf001)
+    idf = comments.comments_idf(spark, sf001)
+    tfidf = comments.comments_tfidf(spark, sf001)
+    want = tf.join(F.broadcast(idf), ["num_features", "bucket"]).select(
+        "num_features", "comment_id", "bucket", (F.col("tf") * F.col("idf")).alias("want")
+    )
+    got = tfidf.groupBy("num_features", "comment_id", "bucket").agg(F.first("value").alias("value"))
+    joined = got.join(want.dropDuplicates(["num_features", "comment_id", "bucket"]), ["num_features", "comment_id", "bucket"])
+    assert joined.count() == got.count()
+    assert joined.filter(F.abs(F.col("value") - F.col("want")) > 1e-9).count() == 0
+    assert idf.groupBy("num_features").count().orderBy("num_features").collect()[0]["count"] == 500
+
+
+def test_binned_length_auc_is_close_to_exact(spark, sf001):
+    exact = {r["label"]: r for r in comments.comments_length_auc(spark, sf001).collect()}
+    binned = {r["label"]: r for r in comments.comments_length_auc_binned(spark, sf001).collect()}
+    assert exact.keys() == binned.keys()
+    for k in exact:
+        assert (exact[k]["positives"], exact[k]["negatives"]) == (binned[k]["positives"], binned[k]["negatives"])
+        if exact[k]["auc"] is None:
+            assert binned[k]["auc"] is None
+        else:
+            assert abs(exact[k]["auc"] - binned[k]["auc"]) <= 0.01
