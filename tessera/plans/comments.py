@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import classification as C
 from tessera.operators import text as X
-from tessera.sources.storage import fresh_folder
+from tessera.sources.storage import fresh_folder, materialize
 from tessera.sources.tables import fit_partitions, read_table, spread
 
 ID = "comment_id"
@@ -165,7 +165,7 @@ def comments_hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
 
 def comments_idf(spark: SparkSession, folder: str) -> DataFrame:
     """num_features, bucket, df, idf for every bucket, learned from training rows."""
-    prepared = prepare(_comments(spark, folder))
+    prepared = materialize(prepare(_comments(spark, folder)))
     train = prepared.filter(F.col("side") == "train")
     frames = []
     for m in WIDTHS:
@@ -178,8 +178,11 @@ def comments_idf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comments_tfidf(spark: SparkSession, folder: str) -> DataFrame:
-    """num_features, comment_id, side, bucket, value = tf * training idf."""
-    prepared = prepare(_comments(spark, folder))
+    """num_features, comment_id, side, bucket, value = tf * training idf.
+
+    Tokens are computed once into the checkpoint folder and read by the three
+    IDF fits and the three transforms."""
+    prepared = materialize(prepare(_comments(spark, folder)))
     frames = []
     for m in WIDTHS:
         tf = X.hashing_tf(prepared, "tokens", "tf", m)

@@ -208,3 +208,52 @@ def test_binned_length_auc_is_close_to_exact(spark, sf001):
             assert binned[k]["auc"] is None
         else:
             assert abs(exact[k]["auc"] - binned[k]["auc"]) <= 0.01
+
+
+def _murmur3_x86_32(data: bytes, seed: int = 42) -> int:
+    """Plain MurmurHash3 x86 32-bit, as a signed integer."""
+    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+    h = seed & mask
+    n = len(data) // 4 * 4
+    for i in range(0, n, 4):
+        k = int.from_bytes(data[i : i + 4], "little")
+        k = (k * c1) & mask
+        k = ((k << 15) | (k >> 17)) & mask
+        k = (k * c2) & mask
+        h ^= k
+        h = ((h << 13) | (h >> 19)) & mask
+        h = (h * 5 + 0xE6546B64) & mask
+    tail = data[n:]
+    k = 0
+    for j, b in enumerate(tail):
+        k |= b << (8 * j)
+    if tail:
+        k = (k * c1) & mask
+        k = ((k << 15) | (k >> 17)) & mask
+        k = (k * c2) & mask
+        h ^= k
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & mask
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & mask
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def test_hashed_tf_matches_plain_murmur3(spark, sf001):
+    from collections import Counter
+
+    tokens = {r["comment_id"]: r["tokens"] for r in comments.comments_tokens(spark, sf001).collect()}
+    got = {}
+    for r in comments.comments_hashed_tf(spark, sf001).collect():
+        got[(r["num_features"], r["comment_id"], r["bucket"])] = r["tf"]
+    want = {}
+    for cid, toks in tokens.items():
+        for m in (500, 1000, 2000):
+            counts = Counter(_murmur3_x86_32(t.encode("utf-8")) % m for t in toks)
+            for b, c in counts.items():
+                want[(m, cid, b)] = float(c)
+    # repeated comment ids are copies with identical tokens
+    assert set(got) == set(want)
+    assert all(got[k] == want[k] for k in want)
