@@ -24,22 +24,22 @@ _PACKAGE_FOLDER = "tessera"
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's job outputs.
 
-    Reads ``spark.checkpoint.dir``; when it is unset on a local master, creates
-    a private folder, records it as the session's checkpoint folder and returns
-    it. On a cluster without the setting it raises, because a driver-local
-    folder is not visible to executors.
+    Reads ``spark.checkpoint.dir``, else the SparkContext's checkpoint folder.
+    When neither is set on a local master, creates a private folder and makes
+    it the checkpoint folder. On a cluster without a setting it raises,
+    because a driver-local folder is not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
     if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tessera-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-work-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise ValueError(
         "spark.checkpoint.dir is not set; set it to a folder shared by all "
         "executors (for example an HDFS or object-store path)"
