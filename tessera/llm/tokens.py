@@ -11,41 +11,64 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered per worker, about 100 MB; the memory starts anew when full.
-REMEMBERED_WORDS = 1 << 19
+#: Words remembered per worker, about 200 MB; the memory starts anew when full.
+REMEMBERED_WORDS = 1 << 20
+#: Marks that often end a word. Tokenizers cut before them if a letter precedes.
+END_MARKS = ".,:;!?#*$%&|"
 
 _SPACE_AFTER_BLANK = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 
 
-class TextEncoder(dict):
-    """``encoder.encode(text)`` gives ids as little-endian unsigned 32-bit
-    bytes. The dictionary maps a word to the ids of a space and that word."""
+class _WordIds(dict):
+    """The ids of words that follow ``before``, as little-endian unsigned
+    32-bit bytes."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, encoder: TextEncoder, before: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # strings such as "<|endoftext|>" in a text are ordinary text
-        self.tokenizer.encode_special_tokens = True
-
-    def _ids(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        self.encoder, self.before = encoder, before
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = self._ids(" " + word)
+        bare = word.rstrip(END_MARKS)
+        first, line_end, rest = word.partition("\n")
+        if line_end and first and rest and not rest[0].isspace():
+            ids = self[first] + self.encoder.marks("\n") + self.encoder.at_start[rest]
+        elif bare != word and bare[-1:].isalpha():  # mostly known without its marks
+            ids = self[bare] + self.encoder.marks(word[len(bare) :])
+        else:
+            ids = self.encoder.ids(self.before + word)
+        self[word] = ids
         return ids
 
+
+class TextEncoder:
+    """Encodes texts as little-endian unsigned 32-bit ids, no special tokens."""
+
+    def __init__(self, tokenizer_file: str):
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+        self.after_space, self.at_start = _WordIds(self, " "), _WordIds(self, "")
+        self.marks = functools.lru_cache(1000)(self.ids)
+
+    def ids(self, piece: str) -> bytes:
+        """The steps of ``Tokenizer.encode`` without the offsets it also finds.
+        Strings such as ``<|endoftext|>`` are ordinary text."""
+        if self.normalizer:
+            piece = self.normalizer.normalize_str(piece)
+        found = [token.id for part, _ in self.splitter.pre_tokenize_str(piece) for token in self.model.tokenize(part)]
+        return array("I", found).tobytes()
+
     def encode(self, text: str) -> bytes:
         if _SPACE_AFTER_BLANK.search(text):  # runs of blanks are tokens of their own
-            return b"".join(map(self._ids, _BEFORE_SPACE.split(text)))
+            return b"".join(map(self.ids, _BEFORE_SPACE.split(text)))
         first, *words = text.split(" ")
-        return self._ids(first) + b"".join(map(self.__getitem__, words))
+        return self.at_start[first] + b"".join(map(self.after_space.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=2)
