@@ -28,17 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
     edges = materialize(edges.filter("a > b").distinct())
     state = None
-    while True:
+    while (now := edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()) != state:
+        state = now
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_least(both).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        small = _to_least(large.filter("a > b").distinct())
+        small = _to_least(large.filter("a > b"))
         small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             small.select("a", F.col("m").alias("b"))
         )
         edges = materialize(small.filter("a > b").distinct())
-        now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()
-        if now == state:
-            break
-        state = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -146,31 +146,23 @@ def _link_blocks(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _links_of_open(members: DataFrame) -> DataFrame:
+def _links_of_open(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links of the documents that their cluster's centre doesn't link.
 
     Per cluster, the open documents and the linked ones are dealt into blocks
     of about equal size; every block of open documents meets every block."""
-    parts = members.groupBy("cluster").agg(
-        F.ceil(F.sum(F.when(F.col("linked"), F.col("size"))) / BLOCK_SHINGLES).alias("n_linked"),
-        F.ceil(F.sum(F.when(~F.col("linked"), F.col("size"))) / BLOCK_SHINGLES).alias("n_open"),
-    )
-    parts = parts.filter("n_open > 0").fillna(0)
-    dealt = members.join(parts, "cluster")
-    own = F.when(F.col("linked"), F.pmod(F.xxhash64("doc_id"), "n_linked")).otherwise(F.pmod(F.xxhash64("doc_id"), "n_open"))
-    dealt = dealt.withColumn("own", own)
-    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
-    # an open document searches all blocks and is a target for every open block
-    searching = dealt.filter(~F.col("linked")).withColumns(
-        {"open_block": F.col("own"), "block": F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_open") + F.col("n_linked") - 1))}
-    )
-    searching = searching.withColumns({"searching": F.lit(True), "target": F.col("block") == F.col("own")})
-    waiting = dealt.filter(~F.col("linked")).withColumns({"block": F.col("own"), "open_block": F.explode(every("n_open"))})
-    waiting = waiting.filter("open_block != own").withColumns({"searching": F.lit(False), "target": F.lit(True)})
-    linked = dealt.filter("linked").withColumns({"block": F.col("own") + F.col("n_open"), "open_block": F.explode(every("n_open"))})
-    linked = linked.withColumns({"searching": F.lit(False), "target": F.lit(True)})
-    meeting = searching.unionByName(waiting).unionByName(linked)
-    meeting = meeting.select("cluster", "open_block", "block", "doc_id", "shingles", "searching", "target")
+    blocks = lambda which: F.ceil(F.coalesce(F.sum(F.when(which, F.col("size"))), F.lit(0)) / BLOCK_SHINGLES)
+    parts = members.groupBy("cluster").agg(blocks(F.col("linked")).alias("n_linked"), blocks(~F.col("linked")).alias("n_open"))
+    dealt = members.join(parts.filter("n_open > 0"), "cluster")
+    own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("linked"), F.col("n_linked")).otherwise(F.col("n_open")))
+    # an open document searches every block, and waits in its own for the other open blocks
+    meetings = """if(linked,
+        transform(sequence(0L, n_open - 1), o -> struct(o as open_block, n_open + own as block, false as searching, true as target)),
+        concat(
+            transform(sequence(0L, n_open + n_linked - 1), b -> struct(own as open_block, b as block, true as searching, b = own as target)),
+            transform(filter(sequence(0L, n_open - 1), o -> o != own), o -> struct(o as open_block, own as block, false as searching, true as target))))"""
+    dealt = dealt.withColumn("own", own).select("doc_id", "cluster", F.expr(meetings).alias("meetings"))
+    meeting = dealt.join(sets.select("doc_id", "shingles"), "doc_id").select("doc_id", "cluster", "shingles", F.inline("meetings"))
     return meeting.groupBy("cluster", "open_block", "block").applyInArrow(_link_blocks, "a long, b long")
 
 
@@ -190,23 +182,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_
         texts.mapInArrow(lambda b: _sketch(b, shingle_words), "doc_id long, n_shingles long, digest binary, bands array<long>")
     )
     classes = sketches.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    classed = sketches.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
-    classed = materialize(classed.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")))
+    class_id = F.coalesce("class_id", "doc_id")
+    bands = F.when(F.col("doc_id") == F.col("class_id"), F.col("bands")).alias("bands")  # one member stands for the class
+    classed = materialize(sketches.join(classes, "digest", "left").select("doc_id", "n_shingles", class_id.alias("class_id"), bands))
 
-    chosen = classes.select(F.col("class_id").alias("doc_id"), "digest")
-    buckets = sketches.join(chosen, ["doc_id", "digest"], "left_semi").select("doc_id", F.explode("bands").alias("band"))
+    buckets = classed.select("doc_id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     candidates = buckets.join(shared.select("band", "first"), "band").select("doc_id", "first")
     clusters = connected_components(candidates)
 
     in_clusters = texts.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
-    in_clusters = in_clusters.select("doc_id", "cluster", "text")
+    in_clusters = in_clusters.select("doc_id", "cluster", "text").dropDuplicates(["doc_id"])
     sets = materialize(in_clusters.mapInArrow(lambda b: _sets(b, shingle_words), "doc_id long, cluster long, shingles binary"))
-    sets = sets.dropDuplicates(["doc_id"])
     centres = sets.filter("doc_id = cluster").select("cluster", F.col("shingles").alias("centre"))
     beside = sets.join(centres, "cluster").select("doc_id", "cluster", "shingles", "centre")
     compared = materialize(beside.mapInArrow(_compare_with_centre, "doc_id long, cluster long, size long, linked boolean"))
-    found = _links_of_open(compared.join(sets.select("doc_id", "shingles"), "doc_id"))
+    found = _links_of_open(compared, sets)
     links = compared.filter("linked").select(F.col("doc_id").alias("a"), F.col("cluster").alias("b")).unionByName(found)
     components = connected_components(links)
 
