@@ -35,8 +35,3 @@ def dot(x: Column | str, weights: Sequence[float], intercept: float | None = Non
 def sign(c: Column | str) -> Column:
     """-1, 0 or 1 as double (sign(0) = 0)."""
     return F.signum(_col(c))
-
-
-def slot(x: Column | str, i: int) -> Column:
-    """Slot ``i`` (zero-based) of an array column."""
-    return _col(x).getItem(i)

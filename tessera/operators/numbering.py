@@ -2,8 +2,9 @@
 
 ``row_positions`` range-partitions by the key, numbers rows inside each
 partition, and shifts each partition by the row count of the partitions before
-it. The shift table has one row per partition, so it is broadcast safely. The
-key must be unique for the positions to be well defined.
+it. The numbered rows are stored once: counts and shifted rows must come from the
+same partitions, and Spark may cut ranges anew whenever it computes them. The key
+must be unique for the positions to be well defined.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.storage import materialize
+
 
 def row_positions(df: DataFrame, order_col: str, name: str = "position") -> DataFrame:
     """Add ``name`` = 0-based rank of each row by ``order_col`` ascending."""
@@ -22,14 +25,15 @@ def row_positions(df: DataFrame, order_col: str, name: str = "position") -> Data
     )
     # monotonically_increasing_id puts the partition id in the upper 31 bits.
     local = local.withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
+    local = materialize(local.drop("__mid"))
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__rows"))
     offsets = counts.select(
         "__pid",
         (F.sum("__rows").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
     ).fillna(0, ["__off"])
-    joined = local.join(F.broadcast(offsets), "__pid")
+    joined = local.join(offsets, "__pid")
     return joined.withColumn(name, (F.col("__off") + F.col("__local")).cast("long")).drop(
-        "__pid", "__mid", "__local", "__off"
+        "__pid", "__local", "__off"
     )
 
 

@@ -15,10 +15,10 @@ Scale design:
   forms solve on the ``k x k`` result, whose size depends on the feature count
   only.
 - Mini-batch descent is sequential: step ``t`` needs the weights of step
-  ``t - 1``. A fit reads at most ``max_iter * batch_size`` rows, so those rows
-  are selected and numbered with a bounded shuffle, and each fit runs in one
-  task when they are small enough (checked), else as one aggregate job per
-  step over the batch's rows.
+  ``t - 1``. A fit reads at most ``max_iter * batch_size`` rows, which are
+  selected and numbered with a bounded shuffle. Squared loss needs one pass for
+  the Gram statistics of all batches; absolute loss takes one aggregate job per
+  step, shared by all such fits.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -38,6 +37,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.linalg import dot, sign
 from tessera.operators.numbering import first_rows, row_positions
+from tessera.sources.storage import materialize
 
 # The per-task NumPy code of this module is shipped to executors by value, so
 # executors need NumPy, pandas and PyArrow but not this package.
@@ -48,11 +48,6 @@ PENALTIES = ("none", "l1", "l2")
 
 # Weight sets evaluated per aggregate pass.
 SETS_PER_PASS = 16
-# Above this many features the Gram matrix is summed with NumPy per partition.
-EXPRESSION_GRAM_MAX_K = 16
-# Largest number of doubles (rows x features) one mini-batch fit may hold in one task.
-LOCAL_FIT_MAX_VALUES = 32_000_000
-
 
 def check_loss_penalty(loss: str, penalty: str) -> None:
     """Raise ValueError for an unknown loss or penalty name."""
@@ -196,50 +191,52 @@ def loss_table(df: DataFrame, x: str, y: str, sets: Sequence[WeightSet]) -> Data
 def gradient_table(df: DataFrame, x: str, y: str, sets: Sequence[WeightSet]) -> DataFrame:
     """``set_id, slot (1-based, intercept last), mse_gradient, mae_gradient``.
 
-    Narrow data uses one aggregate of unrolled expressions. Wide data
-    replicates each row once per weight set (a bounded factor), explodes its
-    slots and averages per (set, slot); the partial aggregate keeps the
-    shuffle at one row per set and slot per task.
+    Every partition sums ``r x`` and ``sign(r) x`` with NumPy, so the shuffle
+    holds one row per set, slot and partition. Rows with a NULL slot or label
+    are left out.
     """
-    if sets and len(sets[0].all_slots()) > EXPRESSION_GRAM_MAX_K:
-        return _gradient_table_exploded(df, x, y, sets)
-    frames = []
-    for agg, chunk in weight_set_statistics(df, x, y, sets):
-        structs = []
-        for s, ws in enumerate(chunk):
-            for j in range(len(ws.all_slots())):
-                structs.append(
-                    F.struct(
-                        F.lit(ws.set_id).cast("long").alias("set_id"),
-                        F.lit(j + 1).alias("slot"),
-                        F.col(f"gmse_{s}_{j}").alias("mse_gradient"),
-                        F.col(f"gmae_{s}_{j}").alias("mae_gradient"),
-                    )
-                )
-        frames.append(agg.select(F.inline(F.array(*structs))))
-    return _union(frames)
+    sums = _residual_sums(df, x, y, [ws.all_slots() for ws in sets], sets[0].intercept is not None)
+    ids = F.array(*[F.lit(ws.set_id).cast("long") for ws in sets])
+    mean = lambda c: F.sum(c) / F.sum("rows")
+    grouped = sums.select("fit", "rows", F.posexplode(F.arrays_zip("signed", "scaled")).alias("pos", "g")).groupBy("fit", "pos")
+    means = grouped.agg((2 * mean("g.scaled")).alias("mse_gradient"), mean("g.signed").alias("mae_gradient"))
+    return means.select(F.get(ids, "fit").alias("set_id"), (F.col("pos") + 1).cast("int").alias("slot"), "mse_gradient", "mae_gradient")
 
 
-def _gradient_table_exploded(df: DataFrame, x: str, y: str, sets: Sequence[WeightSet]) -> DataFrame:
-    frames = []
-    for start in range(0, len(sets), SETS_PER_PASS):
-        chunk = list(sets[start : start + SETS_PER_PASS])
-        per_set = F.array(
-            *[F.struct(F.lit(ws.set_id).cast("long").alias("set_id"), _residual(x, y, ws).alias("r")) for ws in chunk]
-        )
-        terms = F.col(x)
-        if chunk[0].intercept is not None:
-            terms = F.concat(F.slice(F.col(x), 1, len(chunk[0].weights)), F.array(F.lit(1.0)))
-        rows = df.select(F.explode(per_set).alias("s"), terms.alias("__x")).select(
-            F.col("s.set_id").alias("set_id"), F.col("s.r").alias("r"), F.posexplode("__x").alias("pos", "xj")
-        )
-        frames.append(
-            rows.groupBy("set_id", "pos").agg(
-                F.avg(F.lit(2.0) * F.col("r") * F.col("xj")).alias("mse_gradient"),
-                F.avg(sign(F.col("r")) * F.col("xj")).alias("mae_gradient"),
-            ).select("set_id", (F.col("pos") + 1).cast("int").alias("slot"), "mse_gradient", "mae_gradient")
-        )
-    return _union(frames)
+def _complete(df: DataFrame, x: str, y: str, *more: str) -> DataFrame:
+    """The rows without a NULL slot or label, as ``__x``, ``__y`` and ``more``."""
+    rows = df.select(F.col(x).cast("array<double>").alias("__x"), F.col(y).cast("double").alias("__y"), *more)
+    return rows.filter(F.col("__y").isNotNull() & F.col("__x").isNotNull() & ~F.exists("__x", F.isnull))
+
+
+def _design(batch: pa.RecordBatch, k: int, fit_intercept: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``k`` features, with a last 1 for an intercept, and labels."""
+    features = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)[:, :k]
+    if fit_intercept:
+        features = np.hstack([features, np.ones((len(features), 1))])
+    return features, batch.column(1).to_numpy(zero_copy_only=False)
+
+
+def _residual_sums(df: DataFrame, x: str, y: str, weights: Sequence[Sequence[float]], fit_intercept: bool) -> DataFrame:
+    """Per partition and weight vector (``fit``): ``rows``, and the sums of
+    ``|r|`` (``absolute``), ``sign(r) x`` (``signed``) and ``r x`` (``scaled``)."""
+    w = np.array(weights, dtype=float)
+    k = w.shape[1] - fit_intercept
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, absolute, signed, scaled = 0, np.zeros(len(w)), np.zeros(w.shape), np.zeros(w.shape)
+        for batch in filter(len, batches):
+            features, labels = _design(batch, k, fit_intercept)
+            r = w @ features.T - labels
+            rows, absolute = rows + len(labels), absolute + np.abs(r).sum(axis=1)
+            signed, scaled = signed + np.sign(r) @ features, scaled + r @ features
+        if rows:
+            yield pa.record_batch(
+                {"fit": list(range(len(w))), "rows": [rows] * len(w), "absolute": absolute, "signed": signed.tolist(), "scaled": scaled.tolist()}
+            )
+
+    schema = "fit long, rows long, absolute double, signed array<double>, scaled array<double>"
+    return _complete(df, x, y).mapInArrow(per_partition, schema).withColumn("fit", F.col("fit").cast("int"))
 
 
 def objective_table(df: DataFrame, x: str, y: str, sets: Sequence[WeightSet], penalty: str) -> DataFrame:
@@ -305,74 +302,39 @@ class Gram:
     n: int
 
 
-def _features_with_intercept(x: str, k: int, fit_intercept: bool) -> list[Column]:
-    terms = [F.col(x).getItem(j) for j in range(k)]
-    if fit_intercept:
-        terms.append(F.lit(1.0))
-    return terms
-
-
-def _gram_expressions(df: DataFrame, x: str, y: str, k: int, fit_intercept: bool) -> Gram:
-    terms = _features_with_intercept(x, k, fit_intercept)
-    p = len(terms)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(y) * F.col(y)).alias("yy")]
-    for i in range(p):
-        aggs.append(F.sum(terms[i] * F.col(y)).alias(f"c_{i}"))
-        for j in range(i, p):
-            aggs.append(F.sum(terms[i] * terms[j]).alias(f"g_{i}_{j}"))
-    row = df.agg(*aggs).first()
-    xtx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            xtx[i, j] = xtx[j, i] = row[f"g_{i}_{j}"] or 0.0
-    xty = np.array([row[f"c_{i}"] or 0.0 for i in range(p)])
-    return Gram(xtx, xty, float(row["yy"] or 0.0), int(row["n"]))
-
-
-def _gram_partitions(df: DataFrame, x: str, y: str, k: int, fit_intercept: bool) -> Gram:
-    p = k + (1 if fit_intercept else 0)
-    tri = np.triu_indices(p)
-    size = len(tri[0]) + p + 2
+def _grams(df: DataFrame, x: str, y: str, k: int, fit_intercept: bool, by: str) -> dict[int, Gram]:
+    """The Gram statistics per value of ``by``. Every partition sums its own
+    with NumPy; what comes back is one small matrix per value and partition."""
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc = np.zeros(size)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            xs = batch.column(0)
-            flat = xs.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-            X = flat.reshape(batch.num_rows, -1)[:, :k]
-            if fit_intercept:
-                X = np.hstack([X, np.ones((X.shape[0], 1))])
-            yv = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
-            G = X.T @ X
-            acc[: len(tri[0])] += G[tri]
-            acc[len(tri[0]) : len(tri[0]) + p] += X.T @ yv
-            acc[-2] += float(yv @ yv)
-            acc[-1] += X.shape[0]
-        yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], type=pa.list_(pa.float64()))], names=["acc"])
-
-    parts = df.select(F.col(x).cast("array<double>"), F.col(y).cast("double")).mapInArrow(
-        per_partition, "acc array<double>"
-    )
-    sums = parts.select(F.posexplode("acc").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
-    acc = np.zeros(size)
-    for r in sums:
-        acc[int(r["i"])] = r["v"]
-    xtx = np.zeros((p, p))
-    xtx[tri] = acc[: len(tri[0])]
-    xtx = xtx + np.triu(xtx, 1).T
-    return Gram(xtx, acc[len(tri[0]) : len(tri[0]) + p], float(acc[-2]), int(round(acc[-1])))
+        sums: dict[int, np.ndarray] = {}
+        for batch in filter(len, batches):
+            features, labels = _design(batch, k, fit_intercept)
+            rows = np.hstack([features, labels[:, None], np.ones((len(labels), 1))])
+            keys = batch.column(2).to_numpy()
+            for key in np.unique(keys):
+                own = rows[keys == key]
+                sums[key] = sums.get(key, 0) + own.T @ own
+        for key, total in sums.items():
+            yield pa.record_batch({"key": [key], "sums": [total.ravel().tolist()]})
+
+    totals: dict[int, np.ndarray] = {}
+    for row in _complete(df, x, y, by).mapInArrow(per_partition, "key long, sums array<double>").toLocalIterator():
+        totals[row["key"]] = totals.get(row["key"], 0) + np.array(row["sums"])
+    p = k + fit_intercept
+    squares = {key: total.reshape(p + 2, p + 2) for key, total in totals.items()}
+    return {key: Gram(s[:p, :p], s[:p, p], float(s[p, p]), round(s[-1, -1])) for key, s in squares.items()}
 
 
 def gram(df: DataFrame, x: str, y: str, k: int, fit_intercept: bool = False) -> Gram:
-    """``X'X``, ``X'y``, ``y'y`` and ``n`` over rows with ``k``-slot ``x``.
+    """``X'X``, ``X'y``, ``y'y`` and ``n`` over rows with ``k``-slot ``x``. Rows
+    with a NULL slot or label are left out.
 
     With ``fit_intercept`` a constant 1 is appended as the last feature.
     """
-    if k <= EXPRESSION_GRAM_MAX_K:
-        return _gram_expressions(df, x, y, k, fit_intercept)
-    return _gram_partitions(df, x, y, k, fit_intercept)
+    p = k + fit_intercept
+    grams = _grams(df.withColumn("__one", F.lit(0).cast("long")), x, y, k, fit_intercept, "__one")
+    return grams.get(0, Gram(np.zeros((p, p)), np.zeros(p), 0.0, 0))
 
 
 def solve_normal(g: Gram, alpha: float = 0.0) -> np.ndarray:
@@ -461,31 +423,6 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def _descend(
-    X: np.ndarray, yv: np.ndarray, n_total: int, loss: str, penalty: str, w0: np.ndarray,
-    step: float, max_iter: int, batch_size: int, penalty_weight: float,
-) -> list[tuple[int, int, float, float, list[float]]]:
-    """Run the mini-batch loop over rows already in position order."""
-    n_batches = math.ceil(n_total / batch_size)
-    w = w0.astype(float).copy()
-    out = []
-    for t in range(1, max_iter + 1):
-        b = (t - 1) % n_batches
-        lo, hi = b * batch_size, min(b * batch_size + batch_size, n_total)
-        Xb, yb = X[lo:hi], yv[lo:hi]
-        r = Xb @ w - yb
-        if loss == "mse":
-            loss_value = float(np.mean(r * r))
-            grad = 2.0 * (r @ Xb) / len(yb)
-        else:
-            loss_value = float(np.mean(np.abs(r)))
-            grad = (np.sign(r) @ Xb) / len(yb)
-        pen_value, pen_grad = penalty_terms(w, penalty)
-        w = w - step * (grad + penalty_weight * np.asarray(pen_grad))
-        out.append((t, b, loss_value, penalty_weight * pen_value, w.tolist()))
-    return out
-
-
 def minibatch_history(
     df: DataFrame,
     order_col: str,
@@ -527,72 +464,33 @@ def minibatch_history(
     if n_total == 0:
         raise ValueError("no rows to fit")
     used = min(n_total, max_iter * batch_size)
-    feats = F.slice(F.col(x), 1, k)
-    if fit_intercept:
-        feats = F.concat(feats, F.array(F.lit(1.0)))
-    rows = first_rows(df.select(F.col(order_col), feats.alias("__x"), F.col(y).cast("double").alias("__y")), order_col, used, n_total)
-    spark = df.sparkSession
-    if used * p * len(configs) <= LOCAL_FIT_MAX_VALUES:
-        return _history_in_tasks(spark, rows, n_total, configs, w0s, step, max_iter, batch_size, penalty_weight)
-    return _history_by_steps(spark, rows, n_total, configs, w0s, step, max_iter, batch_size, penalty_weight)
-
-
-def _history_in_tasks(spark, rows, n_total, configs, w0s, step, max_iter, batch_size, penalty_weight) -> DataFrame:
-    """Each fit in one task: its rows (at most max_iter * batch_size) are sent
-    to the task of that fit, which runs the sequential loop with NumPy."""
-    fit_ids = F.array(*[F.lit(i) for i in range(len(configs))])
-    tagged = rows.select(F.explode(fit_ids).alias("fit"), "position", "__x", "__y")
-    cfg = [(c.loss, c.penalty) for c in configs]
-    starts = [w.tolist() for w in w0s]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        fit = int(pdf["fit"].iloc[0])
-        pdf = pdf.sort_values("position")
-        X = np.vstack(pdf["__x"].to_numpy()).astype(float)
-        yv = pdf["__y"].to_numpy(dtype=float)
-        loss, penalty = cfg[fit]
-        hist = _descend(X, yv, n_total, loss, penalty, np.asarray(starts[fit]), step, max_iter, batch_size, penalty_weight)
-        return pd.DataFrame(
-            {
-                "fit": fit,
-                "iteration": [h[0] for h in hist],
-                "batch": [h[1] for h in hist],
-                "loss_value": [h[2] for h in hist],
-                "penalty_value": [h[3] for h in hist],
-                "weights": [h[4] for h in hist],
-            }
-        )
-
-    return tagged.groupBy("fit").applyInPandas(run, HISTORY_SCHEMA)
-
-
-def _history_by_steps(spark, rows, n_total, configs, w0s, step, max_iter, batch_size, penalty_weight) -> DataFrame:
-    """Large batches: every step is one aggregate over its batch's rows,
-    partitioned and cached by batch so each step reads only its batch."""
+    rows = first_rows(df.select(order_col, F.col(x).alias("__x"), F.col(y).cast("double").alias("__y")), order_col, used, n_total)
+    rows = materialize(rows.withColumn("__b", F.floor(F.col("position") / F.lit(batch_size)).cast("long")))
     n_batches = math.ceil(n_total / batch_size)
-    batched = rows.withColumn("__b", F.floor(F.col("position") / F.lit(batch_size)).cast("long"))
-    batched = batched.repartition("__b").cache()
+    squared = [i for i, c in enumerate(configs) if c.loss == "mse"]
+    absolute = [i for i, c in enumerate(configs) if c.loss == "mae"]
+    grams = _grams(rows, "__x", "__y", k, fit_intercept, "__b") if squared else {}
+    w = np.array(w0s)
     out = []
-    try:
-        for fit, (c, w0) in enumerate(zip(configs, w0s)):
-            w = w0.astype(float).copy()
-            p = len(w)
-            for t in range(1, max_iter + 1):
-                b = (t - 1) % n_batches
-                part = batched.filter(F.col("__b") == b)
-                r = dot("__x", w.tolist()) - F.col("__y")
-                if c.loss == "mse":
-                    aggs = [F.avg(r * r).alias("l")] + [F.avg(F.lit(2.0) * r * F.col("__x").getItem(j)).alias(f"g{j}") for j in range(p)]
-                else:
-                    aggs = [F.avg(F.abs(r)).alias("l")] + [F.avg(sign(r) * F.col("__x").getItem(j)).alias(f"g{j}") for j in range(p)]
-                row = part.agg(*aggs).first()
-                grad = np.array([row[f"g{j}"] for j in range(p)])
-                pen_value, pen_grad = penalty_terms(w, c.penalty)
-                w = w - step * (grad + penalty_weight * np.asarray(pen_grad))
-                out.append((fit, t, b, float(row["l"]), penalty_weight * pen_value, w.tolist()))
-    finally:
-        batched.unpersist()
-    return spark.createDataFrame(out, HISTORY_SCHEMA)
+    for t in range(1, max_iter + 1):
+        b = (t - 1) % n_batches
+        steps = {}
+        for i in squared:
+            g = grams[b]
+            product = g.xtx @ w[i]
+            steps[i] = max(0.0, float(w[i] @ product - 2 * w[i] @ g.xty + g.yty)) / g.n, 2 * (product - g.xty) / g.n
+        if absolute:
+            sums = _residual_sums(rows.filter(F.col("__b") == b), "__x", "__y", w[absolute], fit_intercept).collect()
+            for number, i in enumerate(absolute):
+                own = [r for r in sums if r["fit"] == number]
+                n = sum(r["rows"] for r in own)
+                steps[i] = sum(r["absolute"] for r in own) / n, np.sum([r["signed"] for r in own], axis=0) / n
+        for i, c in enumerate(configs):
+            loss_value, gradient = steps[i]
+            pen_value, pen_grad = penalty_terms(w[i], c.penalty)
+            w[i] = w[i] - step * (gradient + penalty_weight * np.asarray(pen_grad))
+            out.append((i, t, b, float(loss_value), float(penalty_weight * pen_value), w[i].tolist()))
+    return df.sparkSession.createDataFrame(out, HISTORY_SCHEMA)
 
 
 # ------------------------------------------------------ single-set shortcuts

@@ -23,9 +23,6 @@ from pyspark.ml.feature import IDF, HashingTF, IDFModel, Tokenizer, Word2Vec, Wo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPARSE_SCHEMA = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
-
-
 def fill_missing_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace NULL in the given string columns with ``""``; nothing else
     changes (labels keep their NULLs)."""
@@ -78,8 +75,9 @@ def sparse_entries(vec: Column | str) -> Column:
     """A sparse or dense ML vector as an array of ``struct(bucket, value)`` of
     its stored entries."""
     v = F.col(vec) if isinstance(vec, str) else vec
-    parsed = F.from_json(F.to_json(F.struct(v.alias("v"))), SPARSE_SCHEMA).getField("v")
-    return F.arrays_zip(parsed.getField("indices").alias("bucket"), parsed.getField("values").alias("value"))
+    parts = F.unwrap_udt(v)
+    buckets = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, i: i))
+    return F.arrays_zip(buckets.alias("bucket"), parts["values"].alias("value"))
 
 
 def explode_sparse(df: DataFrame, vec: str, keep: Sequence[str], bucket: str = "bucket", value: str = "value") -> DataFrame:
@@ -105,34 +103,22 @@ def idf_table(spark: SparkSession, model: IDFModel, num_features: int) -> DataFr
     return spark.createDataFrame(rows, "num_features int, bucket int, df bigint, idf double")
 
 
-TOKENS_PER_TRAINING_PARTITION = 5_000_000
-
-
-def word2vec_partitions(train: DataFrame, tokens: str, per_partition: int = TOKENS_PER_TRAINING_PARTITION) -> int:
-    """Training partitions for Word2Vec: one per ``per_partition`` tokens.
-
-    The count depends on the data only (not on the cluster), so a fixed seed
-    still gives the same vectors; small corpora train in one partition,
-    exactly like MLlib's default, and large ones are not forced into one task.
-    """
-    total = train.agg(F.sum(F.size(tokens)).alias("t")).first()["t"] or 0
-    return max(1, -(-int(total) // per_partition))
+#: Word2Vec trains in one partition at every corpus size, as MLlib does by
+#: default: with more, the vectors differ from run to run.
+WORD2VEC_PARTITIONS = 1
 
 
 def fit_word2vec(
     train: DataFrame, tokens: str, out: str, seed: int, vector_size: int = 100, min_count: int = 5,
-    window_size: int = 5, max_iter: int = 1, num_partitions: int | None = None, order_by: str | None = None,
+    window_size: int = 5, max_iter: int = 1, num_partitions: int = WORD2VEC_PARTITIONS, order_by: str | None = None,
 ) -> Word2VecModel:
     """Learn word vectors from training token arrays.
 
     Word2Vec's result depends on the order it sees sentences in, so the rows
-    are sorted by ``order_by`` first when given. ``num_partitions`` defaults
-    to ``word2vec_partitions``; more partitions train in parallel at some
-    cost in quality. The vocabulary (tokens seen ``min_count`` times) is
+    are sorted by ``order_by`` first when given. More partitions train in
+    parallel at some cost in quality. The vocabulary (tokens seen ``min_count`` times) is
     gathered on the driver, as MLlib does.
     """
-    if num_partitions is None:
-        num_partitions = word2vec_partitions(train, tokens)
     data = train.select(tokens)
     if order_by is not None:
         data = train.orderBy(order_by).select(tokens)

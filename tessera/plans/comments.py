@@ -165,7 +165,7 @@ def comments_hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
 
 def comments_idf(spark: SparkSession, folder: str) -> DataFrame:
     """num_features, bucket, df, idf for every bucket, learned from training rows."""
-    prepared = materialize(prepare(_comments(spark, folder)))
+    prepared = materialize(prepare(_comments(spark, folder)).select(ID, "side", "tokens"))
     train = prepared.filter(F.col("side") == "train")
     frames = []
     for m in WIDTHS:
@@ -182,7 +182,7 @@ def comments_tfidf(spark: SparkSession, folder: str) -> DataFrame:
 
     Tokens are computed once into the checkpoint folder and read by the three
     IDF fits and the three transforms."""
-    prepared = materialize(prepare(_comments(spark, folder)))
+    prepared = materialize(prepare(_comments(spark, folder)).select(ID, "side", "tokens"))
     frames = []
     for m in WIDTHS:
         tf = X.hashing_tf(prepared, "tokens", "tf", m)

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import is_finite, parse_number, parse_outcome
-from tessera.operators.joins import join_small
+from tessera.operators.joins import null_safe_join
 from tessera.operators.moments import mean_variance, merge_moments, partial_moments
 from tessera.sources.csv import csv_column_scan
 from tessera.sources.states import read_moment_states, write_moment_states
-from tessera.sources.storage import fresh_folder, materialize
-from tessera.sources.tables import read_table
+from tessera.sources.storage import fresh_folder, latest_version, materialize, next_version, stable_folder
+from tessera.sources.tables import read_table, table_path
 
 PRICE_FIELD = 9
 
@@ -185,7 +185,7 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     stats = partial_moments(rows, "price", "district").filter(
         is_finite(F.col("mean")) & is_finite(F.col("var_pop")) & (F.col("var_pop") > 0)
     )
-    joined = join_small(rows.filter(is_finite(F.col("price"))), stats.select("district", "mean", "var_pop"), ["district"])
+    joined = null_safe_join(rows.filter(is_finite(F.col("price"))), stats.select("district", "mean", "var_pop"), ["district"])
     sd = F.sqrt(F.col("var_pop"))
     return joined.filter(F.abs(F.col("price") - F.col("mean")) > F.lit(3.0) * sd).select(
         "listing_id", "district", "scraped_at", "price", ((F.col("price") - F.col("mean")) / sd).alias("z")
@@ -208,13 +208,18 @@ def daily_states(listings: DataFrame) -> DataFrame:
 
 
 def daily_partials(spark: SparkSession, folder: str) -> DataFrame:
-    """Mapper job: one state per scrape day, written to a new state folder
-    and returned as read back from it. Each run writes a complete folder of its
-    own; nothing is appended to the output of an earlier run."""
-    listings = read_table(spark, folder, "listings")
-    out = fresh_folder(spark, "listing_daily_partials")
-    write_moment_states(daily_states(listings), out)
-    return read_moment_states(spark, out, keys=["day"])
+    """Mapper job: one state per scrape day, written to the table's state
+    folder and returned as read back from it. A rerun replaces the states of
+    the run before; ``latest_daily_partials`` finds them for a later job."""
+    root = stable_folder(spark, "listing_daily_partials", table_path(folder, "listings"))
+    write_moment_states(daily_states(read_table(spark, folder, "listings")), next_version(root))
+    return latest_daily_partials(spark, folder)
+
+
+def latest_daily_partials(spark: SparkSession, folder: str) -> DataFrame:
+    """The states that the last complete run of ``daily_partials`` stored."""
+    root = stable_folder(spark, "listing_daily_partials", table_path(folder, "listings"))
+    return read_moment_states(spark, latest_version(spark, root), keys=["day"])
 
 
 DAILY_PARTIALS_SQL = _PARSED_CTE + """

@@ -3,8 +3,8 @@
 Jobs that write intermediate or final tables put them under the folder named by
 the session setting ``spark.checkpoint.dir``: on a cluster that is a shared
 location (HDFS, object store) that every executor and a restarted driver can
-see. Only when the setting is absent and the master is local does a run pick a
-local folder of its own, so that tests and notebooks work out of the box.
+see. Without the setting they go to a new folder below ``/tmp`` on Hadoop's
+default file system, which is shared as well where there is a cluster.
 
 All file-system calls go through Hadoop's ``FileSystem`` so that the same code
 works for ``file:``, ``hdfs:`` and object-store paths.
@@ -13,7 +13,7 @@ works for ``file:``, ``hdfs:`` and object-store paths.
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,25 +25,19 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's job outputs.
 
     Reads ``spark.checkpoint.dir``, else the SparkContext's checkpoint folder.
-    When neither is set on a local master, creates a private folder and makes
-    it the checkpoint folder. On a cluster without a setting it raises,
-    because a driver-local folder is not visible to executors.
+    When neither is set, makes a new folder on the default file system the
+    checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-work-"))
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise ValueError(
-        "spark.checkpoint.dir is not set; set it to a folder shared by all "
-        "executors (for example an HDFS or object-store path)"
-    )
+    if not root:
+        fs, path = _fs_path(spark, f"/tmp/tessera-work-{uuid.uuid4().hex}")
+        spark.sparkContext.setCheckpointDir(fs.makeQualified(path).toString())
+        root = spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, job: str) -> str:
@@ -52,10 +46,24 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{_PACKAGE_FOLDER}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def stable_folder(spark: SparkSession, job: str, key: str) -> str:
-    """A folder path under the work root that is the same for every run with
-    the same job and key, for state that must survive restarts."""
-    return f"{work_root(spark)}/{_PACKAGE_FOLDER}/{job}/{key}"
+def stable_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A folder path under the work root that is the same for every run of the
+    same job on the same source path, for state that must survive restarts."""
+    key = hashlib.sha256(source.encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/{_PACKAGE_FOLDER}/{job}/by-source-{key}"
+
+
+def next_version(root: str) -> str:
+    """A new folder below ``root`` for a complete rewrite of what it holds.
+    Names ascend with time; readers take the latest one that is complete, so a
+    rewrite replaces the one before as a whole or not at all."""
+    return f"{root}/{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:6]}"
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete folder below ``root``, if there is one."""
+    complete = [f"{root}/{name}" for name in child_folders(spark, root) if is_committed(spark, f"{root}/{name}")]
+    return complete[-1] if complete else None
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -65,6 +73,12 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     fs, hpath = _fs_path(spark, path)

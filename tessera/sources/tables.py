@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.sources.storage import is_folder
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` inside a dataset folder."""
@@ -20,6 +22,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` as a stream: all files of its folder as they arrive, or
+    the table's single file."""
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # Spark streams from folders only
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Repartition ``df`` when it has fewer partitions than the cluster has
     task slots (a small file stored as one row group is read by one task),

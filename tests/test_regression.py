@@ -1,10 +1,13 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.operators import regression as R
+from tessera.operators.numbering import row_positions
 from tessera.plans import points, wide
 
 from conftest import assert_matches_sql
@@ -122,19 +125,40 @@ def test_minibatch_reads_only_the_rows_it_uses(spark):
     assert last["weights"] == pytest.approx(list(want[-1][3]), rel=1e-9)
 
 
-def test_by_step_path_matches_in_task_path(spark, monkeypatch):
+def test_numbering_keeps_every_row(spark):
+    n = 200_000
+    wide = spark.range(n).withColumn("x", F.array(*[F.rand(i) for i in range(20)])).withColumn("k", F.col("id") * 7 % 200_003)
+    numbered = row_positions(wide, "k")
+    rank = F.row_number().over(Window.orderBy("k")) - 1
+    assert numbered.count() == n
+    assert numbered.select("position", rank.alias("rank")).filter("position != rank").count() == 0
+
+
+def test_fits_on_many_wide_rows(spark):
+    n, k = 40_000, 20
     rng = np.random.default_rng(9)
-    Xm = rng.normal(size=(23, 3))
-    ym = rng.normal(size=23)
-    df = spark.createDataFrame([(i, Xm[i].tolist(), float(ym[i])) for i in range(23)], "k long, x array<double>, y double")
-    cfg = [R.FitConfig("mae", "l1")]
-    a = R.minibatch_history(df, "k", "x", "y", 3, cfg, step=0.1, max_iter=6, batch_size=5).collect()
-    monkeypatch.setattr(R, "LOCAL_FIT_MAX_VALUES", 0)
-    b = R.minibatch_history(df, "k", "x", "y", 3, cfg, step=0.1, max_iter=6, batch_size=5).collect()
-    a = sorted(a, key=lambda r: r["iteration"])
-    b = sorted(b, key=lambda r: r["iteration"])
-    for ra, rb in zip(a, b):
-        assert ra["weights"] == pytest.approx(rb["weights"], rel=1e-9, abs=1e-12)
+    Xm = rng.normal(size=(n, k))
+    ym = Xm @ rng.normal(size=k) + rng.standard_t(3, size=n)
+    df = spark.createDataFrame(pd.DataFrame({"k": np.arange(n), "x": Xm.tolist(), "y": ym})).repartition(8)
+    cfg = [R.FitConfig("mae", "l1"), R.FitConfig("mse", "l2"), R.FitConfig("mae", "none")]
+    rows = R.minibatch_history(df, "k", "x", "y", k, cfg, step=0.01, max_iter=12, batch_size=1500).collect()
+    for fit, c in enumerate(cfg):
+        want = _brute_minibatch(Xm, ym, c.loss, c.penalty, 1500, 12, 0.01, [0.0] * k)
+        got = sorted((r for r in rows if r["fit"] == fit), key=lambda r: r["iteration"])
+        assert got[-1]["weights"] == pytest.approx(list(want[-1][3]), rel=1e-9, abs=1e-12)
+
+
+@pytest.mark.parametrize("k", [3, 55])
+def test_rows_with_null_slots_are_left_out(spark, k):
+    rng = np.random.default_rng(k)
+    rows = [(rng.normal(size=k).tolist(), float(rng.normal())) for _ in range(40)]
+    odd = [([None, *rows[0][0][1:]], 1.0), (rows[1][0], None), (None, 2.0)]
+    clean, mixed = (spark.createDataFrame(r, "x array<double>, y double") for r in (rows, rows + odd))
+    a, b = R.gram(clean, "x", "y", k), R.gram(mixed, "x", "y", k)
+    assert (a.n, a.yty) == (b.n, pytest.approx(b.yty))
+    assert np.allclose(a.xtx, b.xtx) and np.allclose(a.xty, b.xty)
+    w = [0.1] * k
+    assert R.mae_gradient(clean, "x", "y", w) == pytest.approx(R.mae_gradient(mixed, "x", "y", w))
 
 
 def test_gradient_matches_finite_difference(spark, sf001):
@@ -236,18 +260,6 @@ def test_named_operators(spark, tiny):
     assert len(w) == 2
 
 
-def test_train_test_split_operator(spark, sf001):
-    from tessera.operators.prepare import numeric_filter, train_test_split
-
-    df = spark.read.parquet(f"{sf001}/comments.parquet")
-    a = train_test_split(df, "comment_id").groupBy("side").count().collect()
-    assert {r["side"] for r in a} == {"train", "test"}
-    b = train_test_split(df, "comment_id", seed=7).select("comment_id", "side")
-    assert b.groupBy("comment_id").agg(F.countDistinct("side").alias("k")).filter("k > 1").count() == 0
-    nums = spark.createDataFrame([("12",), ("x",), (None,)], "t string")
-    assert [r["t"] for r in numeric_filter(nums, "t").collect()] == [12.0]
-
-
 def test_wide_fit_predict_uses_the_mae_l1_minibatch_weights(spark, sf001):
     fit = wide.wide_minibatch_fit(spark, sf001).filter("loss = 'mae' AND penalty = 'l1'").collect()
     w = [r["weight"] for r in sorted(fit, key=lambda r: r["slot"])]

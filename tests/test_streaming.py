@@ -124,3 +124,36 @@ def test_scoring_stream_scores_each_row_once(spark, sf001, scratch):
     batch = positive_scores(PipelineModel.load(f"{scratch}/model").transform(comments), ["comment_id"], labels)
     assert streamed.exceptAll(batch).count() == 0
     assert streamed.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_jobs_read_whole_tables_and_resume(spark, sf001, scratch, parts):
+    """A table is one file or a folder of files; a second call neither repeats nor skips rows."""
+    from tessera.plans import streams
+
+    table = f"{scratch}/listings.parquet"
+    files, _ = _copy_table_in_parts(spark, sf001, "listings", f"{scratch}/in", parts)
+    if parts == 1:
+        shutil.copy(files[0], table)
+    else:
+        import os
+
+        os.makedirs(table)
+        for f in files[:-1]:
+            shutil.copy(f, table)
+    _close(streams.listing_price_stream_moments(spark, scratch), listings.price_moments_by_district(spark, scratch), ["district"])
+    if parts > 1:
+        shutil.copy(files[-1], table)
+        spark.catalog.refreshByPath(table)
+    _close(streams.listing_price_stream_moments(spark, scratch), listings.price_moments_by_district(spark, scratch), ["district"])
+
+
+def test_daily_states_are_replaced(spark, sf001, scratch):
+    table = f"{scratch}/listings.parquet"
+    rows = spark.read.parquet(f"{sf001}/listings.parquet")
+    rows.write.parquet(table)
+    first = listings.daily_partials(spark, scratch).count()
+    rows.filter("scraped_at < '2026-03-01'").write.mode("overwrite").parquet(table)
+    spark.catalog.refreshByPath(table)
+    assert listings.daily_partials(spark, scratch).count() < first
+    assert listings.latest_daily_partials(spark, scratch).count() == listings.daily_partials(spark, scratch).count()

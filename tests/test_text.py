@@ -78,7 +78,7 @@ def test_auc_matches_brute_force_with_ties_and_groups(spark, seed):
     rows = [(g, float(rng.randint(0, 30)), rng.choice([0, 1, 1, None])) for g in ("a", "b", "c") for _ in range(300)]
     rows += [("d", 1.0, 1), ("d", 2.0, 1)]  # one class only
     df = spark.createDataFrame(rows, "g string, s double, y int").repartition(5)
-    exact = {r["g"]: r for r in C.roc_auc(df, "s", "y", ["g"], ranges=7).collect()}
+    exact = {r["g"]: r for r in C.roc_auc(df, "s", "y", ["g"]).collect()}
     binned = {r["g"]: r for r in C.roc_auc_binned(df, "s", "y", ["g"], bins=10).collect()}
     for g in "abcd":
         pairs = [(s, y) for gg, s, y in rows if gg == g and y is not None]
@@ -257,3 +257,26 @@ def test_hashed_tf_matches_plain_murmur3(spark, sf001):
     # repeated comment ids are copies with identical tokens
     assert set(got) == set(want)
     assert all(got[k] == want[k] for k in want)
+
+
+def test_auc_keeps_groups_without_known_labels(spark):
+    df = spark.createDataFrame([("a", 1.0, 1), ("a", 0.5, 0), ("b", 1.0, None), ("b", None, 1)], "g string, s double, t int")
+    for auc in (C.roc_auc, C.roc_auc_binned):
+        rows = {r["g"]: (r["positives"], r["negatives"], r["auc"]) for r in auc(df, "s", "t", ["g"]).collect()}
+        assert rows == {"a": (1, 1, 1.0), "b": (0, 0, None)}
+
+
+def test_binned_auc_of_long_tailed_scores(spark):
+    rows = spark.range(200_000).select(
+        F.floor(F.exp(F.randn(1) * 2 + 4)).alias("s"), F.rand(2).alias("u"), (F.col("id") % 2).cast("int").alias("t")
+    ).withColumn("s", F.when(F.col("t") == 1, F.col("s") * 3).otherwise(F.col("s")))
+    exact, binned = (auc(rows, "s", "t").first()["auc"] for auc in (C.roc_auc, C.roc_auc_binned))
+    assert abs(exact - binned) < 0.01
+
+
+def test_many_fits_at_once(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    rows = spark.range(60).select(array_to_vector(F.array(F.rand(1), F.rand(2))).alias("x"), (F.col("id") % 2).alias("y")).cache()
+    for _ in range(3):
+        assert len(C.fit_logistic_models([(rows, "x", "y")] * 18, max_iter=3)) == 18
