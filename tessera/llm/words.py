@@ -8,8 +8,8 @@ from collections.abc import Callable
 import numpy as np
 import xxhash
 
-#: Words remembered per worker, about 80 MB; the memory starts anew when full.
-REMEMBERED_WORDS = 1 << 19
+#: Words remembered per worker, about 20 MB; the memory starts anew when full.
+REMEMBERED_WORDS = 1 << 17
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
