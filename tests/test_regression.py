@@ -143,7 +143,7 @@ def test_fits_on_many_wide_rows(spark):
     cfg = [R.FitConfig("mae", "l1"), R.FitConfig("mse", "l2"), R.FitConfig("mae", "none")]
     rows = R.minibatch_history(df, "k", "x", "y", k, cfg, step=0.01, max_iter=12, batch_size=1500).collect()
     for fit, c in enumerate(cfg):
-        want = _brute_minibatch(Xm, ym, c.loss, c.penalty, 1500, 12, 0.01, [0.0] * k)
+        want = _brute_minibatch(Xm, ym, c.loss, c.penalty, 12, 1500, 0.01, [0.0] * k)
         got = sorted((r for r in rows if r["fit"] == fit), key=lambda r: r["iteration"])
         assert got[-1]["weights"] == pytest.approx(list(want[-1][3]), rel=1e-9, abs=1e-12)
 
