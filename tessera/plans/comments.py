@@ -391,6 +391,37 @@ def comments_length_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
     return C.roc_auc_binned(_length_long(_comments(spark, folder)), "score", "truth", ["label"], bins=1000)
 
 
+def comments_length_auc_by_side(spark: SparkSession, folder: str) -> DataFrame:
+    """side, label, positives, negatives and exact AUC of comment length on
+    either side of the split, which shows how noisy the test side is."""
+    split = X.hash_split(_comments(spark, folder), ID)
+    labels = labels_of(_comments(spark, folder))
+    rows = [_length_long(split.filter(F.col("side") == side).drop("side")).withColumn("side", F.lit(side)) for side in ("train", "test")]
+    # every side and label has a row, also where no comment fell on that side
+    every = spark.createDataFrame([(side, label) for side in ("train", "test") for label in labels], "side string, label string")
+    known = rows[0].unionByName(rows[1]).unionByName(every, allowMissingColumns=True)
+    return C.roc_auc(known, "score", "truth", ["side", "label"])
+
+
+def comments_split_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """comment_id and train_rows of every test comment whose tokens are also
+    those of ``train_rows`` training comments."""
+    prepared = prepare(_comments(spark, folder)).select(ID, "side", "tokens")
+    train = prepared.filter(F.col("side") == "train").groupBy("tokens").agg(F.count("side").alias("train_rows"))
+    return prepared.filter(F.col("side") == "test").join(train, "tokens").select(ID, "train_rows")
+
+
+SPLIT_LEAKAGE_SQL = r"""
+WITH s AS (
+  SELECT comment_id, regexp_split_to_array(lower(coalesce(comment_text, '')), '[ \t\n\x0B\f\r]') AS tokens,
+         ('0x' || substr(md5(comment_id), 1, 8))::BIGINT % 100 < 75 AS train
+  FROM comments
+),
+t AS (SELECT tokens, count(*) AS train_rows FROM s WHERE train GROUP BY tokens)
+SELECT comment_id, train_rows FROM s JOIN t USING (tokens) WHERE NOT train
+"""
+
+
 # ------------------------------------------------------- saved classifiers
 
 

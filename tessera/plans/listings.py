@@ -222,6 +222,13 @@ def latest_daily_partials(spark: SparkSession, folder: str) -> DataFrame:
     return read_moment_states(spark, latest_version(spark, root), keys=["day"])
 
 
+def price_moments_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """month (its first day), n, mean and var_pop, merged from the daily states
+    that this run stores."""
+    days = daily_partials(spark, folder).withColumn("month", F.trunc("day", "month")).drop("day")
+    return merge_moments(days, by="month").select("month", "n", "mean", "var_pop").filter("n > 0")
+
+
 DAILY_PARTIALS_SQL = _PARSED_CTE + """
 SELECT CAST(scraped_at AS DATE) AS day, CAST(count(v) AS BIGINT) AS n, avg(v) AS mean,
        var_pop(v) AS var_pop
@@ -252,3 +259,9 @@ def price_moments_from_csv(spark: SparkSession, csv_path: str, index: int = PRIC
     merged = merge_moments(read_moment_states(spark, f"{out}/states", keys=["chunk"]))
     merged.write.parquet(f"{out}/total")
     return spark.read.parquet(f"{out}/total")
+
+
+PRICE_MOMENTS_BY_MONTH_SQL = _PARSED_CTE + """
+SELECT CAST(date_trunc('month', scraped_at) AS DATE) AS month, CAST(count(v) AS BIGINT) AS n, avg(v) AS mean, var_pop(v) AS var_pop
+FROM p GROUP BY 1
+"""

@@ -7,6 +7,7 @@ slots, so rows of other widths are scored when they have at least three.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,6 +194,15 @@ def points_ols_fit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(w)], "slot int, weight double")
 
 
+def points_ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed-form ridge with strength 1 on the features and a free intercept:
+    slot 1..4, weight."""
+    g = R.gram(_valid(spark, folder), "x", "y", FEATURES, fit_intercept=True)
+    penalised = g.xtx + np.diag([1.0] * FEATURES + [0.0])
+    w = R.solve_normal(R.Gram(penalised, g.xty, g.yty, g.n))
+    return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(w)], "slot int, weight double")
+
+
 def _estimator(step: float) -> LinearRegressionGD:
     return LinearRegressionGD(inputCol="features", outputCol="prediction", maxIter=200, stepSize=step, tol=1e-4, vectorSize=WIDTH)
 

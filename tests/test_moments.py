@@ -130,3 +130,18 @@ def test_rollup_levels_equal_direct(spark, sf001):
 )
 def test_listing_jobs_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+def test_month_and_split_jobs(spark, sf001, odd):
+    from tessera.plans import comments, points
+
+    assert_matches_sql(listings.price_moments_by_month(spark, sf001), sf001, listings.PRICE_MOMENTS_BY_MONTH_SQL)
+    for folder in (sf001, odd):
+        assert_matches_sql(comments.comments_split_leakage(spark, folder), folder, comments.SPLIT_LEAKAGE_SQL)
+    whole = {r["label"]: (r["positives"], r["negatives"]) for r in comments.comments_length_auc(spark, sf001).collect()}
+    sides = comments.comments_length_auc_by_side(spark, sf001).collect()
+    assert len(sides) == 2 * len(whole)
+    for label, counts in whole.items():
+        assert tuple(sum(r[c] for r in sides if r["label"] == label) for c in ("positives", "negatives")) == counts
+    ols, ridge = ([r["weight"] for r in fit(spark, sf001).orderBy("slot").collect()] for fit in (points.points_ols_fit, points.points_ridge_fit))
+    assert sum(w * w for w in ridge[:3]) < sum(w * w for w in ols[:3])
