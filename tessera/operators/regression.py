@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from tessera.functions.linalg import dot, sign
 from tessera.operators.numbering import first_rows, row_positions
 from tessera.sources.storage import materialize
+from tessera.sources.tables import fit_partitions
 
 # The per-task NumPy code of this module is shipped to executors by value, so
 # executors need NumPy, pandas and PyArrow but not this package.
@@ -465,7 +466,8 @@ def minibatch_history(
         raise ValueError("no rows to fit")
     used = min(n_total, max_iter * batch_size)
     rows = first_rows(df.select(order_col, F.col(x).alias("__x"), F.col(y).cast("double").alias("__y")), order_col, used, n_total)
-    rows = materialize(rows.withColumn("__b", F.floor(F.col("position") / F.lit(batch_size)).cast("long")))
+    rows = rows.withColumn("__b", F.floor(F.col("position") / F.lit(batch_size)).cast("long"))
+    rows = materialize(fit_partitions(rows, used))  # hundreds of steps: idle tasks would cost more than the work
     n_batches = math.ceil(n_total / batch_size)
     squared = [i for i, c in enumerate(configs) if c.loss == "mse"]
     absolute = [i for i, c in enumerate(configs) if c.loss == "mae"]
