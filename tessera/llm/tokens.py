@@ -15,37 +15,48 @@ from array import array
 
 from tokenizers import Tokenizer
 
-#: Words remembered per worker, about 100 MB; the memory starts anew when full.
+#: Words remembered per worker, about 100 MB.
 REMEMBERED_WORDS = 1 << 19
 #: Marks that often end a word. Tokenizers cut before them if a letter precedes.
 END_MARKS = ".,:;!?#*$%&|"
 
 _SPACE_AFTER_BLANK = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+#: Letters that normalisation changes one by one, if at all.
+_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+_LETTERS_ONLY = re.compile(f"[{_LETTERS}]+").fullmatch
 
 
 class _WordIds(dict):
     """The ids of words that follow ``before``, as little-endian unsigned
-    32-bit bytes."""
+    32-bit bytes. When half the memory is full, it becomes the older half, from
+    which words still in use move on; the rest is forgotten."""
 
     def __init__(self, encoder: TextEncoder, before: str):
         super().__init__()
-        self.encoder, self.before = encoder, before
+        self.encoder, self.before, self.older = encoder, before, {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        bare = word.rstrip(END_MARKS)
         first, line_end, rest = word.partition("\n")
-        if line_end and first and rest and not rest[0].isspace():
-            ids = self[first] + self.encoder.marks("\n") + self.encoder.at_start[rest]
-        elif bare != word and bare[-1:].isalpha():  # mostly known without its marks
-            ids = self[bare] + self.encoder.marks(word[len(bare) :])
-        else:
-            ids = self.encoder.ids(self.before + word)
+        if line_end and first and rest and not rest[0].isspace():  # seldom seen again as a whole
+            return self[first] + self.encoder.marks("\n") + self.encoder.at_start[rest]
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._find(word)
+        if len(self) >= REMEMBERED_WORDS // 2:
+            self.older = self.copy()
+            self.clear()
         self[word] = ids
         return ids
 
+    def _find(self, word: str) -> bytes:
+        bare = word.rstrip(END_MARKS)
+        if bare != word and bare[-1:].isalpha():  # mostly known without its marks
+            return self[bare] + self.encoder.marks(word[len(bare) :])
+        if _LETTERS_ONLY(word):
+            return self.encoder.letter_ids(self.before, word)
+        return self.encoder.ids(self.before + word)
+
 
 class TextEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, no special tokens."""
@@ -55,6 +66,19 @@ class TextEncoder:
         self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self.after_space, self.at_start = _WordIds(self, " "), _WordIds(self, "")
         self.marks = functools.lru_cache(1000)(self.ids)
+        self.letters = {ord(letter): self._shown(letter) for letter in _LETTERS}
+        self.spaces = {"": "", " ": self._shown(" a").removesuffix(self._shown("a"))}
+
+    def _shown(self, piece: str) -> str:
+        """A piece as the model sees it."""
+        piece = self.normalizer.normalize_str(piece) if self.normalizer else piece
+        return "".join(part for part, _ in self.splitter.pre_tokenize_str(piece))
+
+    def letter_ids(self, before: str, letters: str) -> bytes:
+        """As ``ids`` of a word that has nothing but common letters: it is never
+        split, so its letters can be looked up."""
+        found = self.model.tokenize(self.spaces[before] + letters.translate(self.letters))
+        return array("I", [token.id for token in found]).tobytes()
 
     def ids(self, piece: str) -> bytes:
         """The steps of ``Tokenizer.encode`` without the offsets it also finds.
