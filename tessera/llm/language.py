@@ -138,8 +138,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
 
 def held_out() -> F.Column:
-    """A fifth of the documents, by a checksum of the key, never taught."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """A fifth of the documents, by a checksum of the key, and those without a
+    key are never taught."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

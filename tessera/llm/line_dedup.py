@@ -101,8 +101,9 @@ def drop_repeated_passages(
     A passage is a run of lines, blank ones aside, with at least
     ``passage_words`` words. Documents are ordered by their key, and a passage
     stays in the first document, at the first place, where it occurs. A text of
-    which all is deleted is empty. Null texts stay null. Repeated rows count as
-    one document and are changed alike. Other columns are passed on.
+    which all is deleted is empty. Null texts stay null. Rows without a key come
+    first. Repeated rows count as one document and are changed alike. Other
+    columns are passed on.
     """
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
     lines = _repeated_stretches(_line_names(docs.select(key.alias("doc"), F.col(text_col).alias("text"))), passage_words)
@@ -119,7 +120,7 @@ def drop_repeated_passages(
     parts = merged.groupBy("doc").agg(F.collect_list(F.struct("first_line", "last_line")).alias("deleted_parts"))
     parts = parts.select(F.col("doc.id").alias("deleted_id"), F.col("doc.hash").alias("deleted_hash"), "deleted_parts")
 
-    joined = docs.join(parts, (docs[id_col] == parts["deleted_id"]) & (F.xxhash64(docs[text_col]) == parts["deleted_hash"]), "left")
+    joined = docs.join(parts, docs[id_col].eqNullSafe(parts["deleted_id"]) & (F.xxhash64(docs[text_col]) == parts["deleted_hash"]), "left")
     within = lambda i: F.exists("deleted_parts", lambda part: i.between(part["first_line"], part["last_line"]))
     stay = F.filter(F.split(text_col, "\n"), lambda line, i: ~within(i))
     removed = F.aggregate("deleted_parts", F.lit(0), lambda n, part: n + part["last_line"] - part["first_line"] + 1)

@@ -174,8 +174,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_
 
     Words are runs of characters other than ASCII white space, A-Z in lower
     case. Null texts and texts without words have no shingles and no links.
-    Repeated rows are returned each, in the same component; other columns are
-    ignored; an empty table gives no rows.
+    Repeated rows are returned each, in the same component. A row without a key
+    is in the component of an equal set that has one, else in none (null). Other
+    columns are ignored; an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = materialize(
@@ -207,10 +208,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that are the first of their component, with all
-    their columns."""
+    their columns. Rows without a key all stay."""
     found = near_duplicates(docs, shingle_words, id_col, text_col)
-    first = found.filter("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(first, id_col, "left_semi")
+    first = found.filter("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("first_id")).distinct()
+    return docs.join(first, docs[id_col].eqNullSafe(first["first_id"]), "left_semi")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

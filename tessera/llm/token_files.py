@@ -25,6 +25,8 @@ from tessera.sources.storage import fresh_folder
 from tessera.sources.tables import read_table
 
 INDEX = np.dtype([("doc_id", "<i8"), ("end", "<u8")])
+#: Stands in the index for a document without a key.
+NO_KEY = np.iinfo(np.int64).min
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -60,7 +62,7 @@ def _write_shard(
                 out = store.open_output_stream(f"{inside}/{name}.bin")
             out.write(ids.astype(dtype).tobytes())
             written += len(ids)
-            keys.append(doc_id)
+            keys.append(NO_KEY if doc_id is None else doc_id)
             ends.append(written)
     if out is not None:
         out.close()
@@ -85,8 +87,8 @@ def write_token_files(
 
     ``dtype`` is the unsigned type of the files (``<u2`` holds vocabularies of
     up to 65,536 ids, ``<u4`` all others). A null text counts as empty;
-    repeated keys are written each; other columns are ignored; an empty table
-    gives a folder without shards.
+    documents without a key come first; repeated keys are written each; other
+    columns are ignored; an empty table gives a folder without shards.
     """
     spark = docs.sparkSession
     store, inside = file_system(folder)
@@ -116,7 +118,7 @@ def _read_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
                 own = [ids[a:b].astype("<u4").tobytes() for a, b in zip(starts[part], ends[part], strict=True)]
                 yield pa.record_batch(
                     {
-                        "doc_id": index["doc_id"][part],
+                        "doc_id": pa.array(index["doc_id"][part], mask=index["doc_id"][part] == NO_KEY),
                         "start": starts[part] + shard["base"],
                         "ids": pa.array(own, pa.binary()),
                     }

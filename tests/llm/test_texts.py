@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import components, decontamination, language, line_dedup, near_dedup, packing, quality, token_files
+from tessera.llm import components, decontamination, language, line_dedup, near_dedup, packing, quality, token_files, tokens
 from tessera.llm.tokens import text_encoder, tokenizer_file
 from tessera.sources.storage import fresh_folder
 
@@ -44,6 +44,16 @@ def test_remembered_words_give_the_tokenizers_ids(name):
         assert ids == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_forgotten_words_are_encoded_anew(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)
+    file = tokenizer_file("word_bpe_49k.json")
+    encoder, whole = tokens.TextEncoder(file), Tokenizer.from_file(file)
+    for seed in (1, 2, 1):
+        text = ", ".join(made_words(seed, 100))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(encoder.after_space) + len(encoder.after_space.older) <= 20
+
+
 def test_every_token_lies_in_one_piece(spark, odd):
     texts = [(i, " ".join(made_words(i, i * 7 % 90)), "x") for i in range(10, 200)]
     docs = odd.unionByName(spark.createDataFrame(texts, DOCS).repartition(3))
@@ -64,8 +74,7 @@ def test_every_token_lies_in_one_piece(spark, odd):
             assert offset == ends[-1]
             ends.append(offset + length)
         assert ends[-1] <= 64
-    tokens = sum(row["length"] for row in rows)
-    assert tokens / (64 * len(sequences)) > 0.95
+    assert sum(row["length"] for row in rows) / (64 * len(sequences)) > 0.95
 
 
 def test_token_files_keep_order_and_ids(spark, odd):
@@ -203,6 +212,24 @@ def test_languages_of_unseen_texts(spark):
     assert np.mean([found[i][0] == lang for i, _, lang in docs if i >= 160]) > 0.95
 
 
+def test_rows_without_a_key(spark):
+    passage = " ".join(made_words(3, 80))
+    rows = [(None, passage, "a"), (None, "", "a"), (None, None, None), (1, passage, "a"), (2, " ".join(made_words(4, 80)), "b")]
+    docs = spark.createDataFrame(rows, DOCS)
+    packed = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    assert packed.filter("doc_id is null").count() == 3
+    folder = fresh_folder(spark, "test")
+    token_files.write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    read = token_files.read_token_files(spark, folder).orderBy("start").collect()
+    assert [r["doc_id"] for r in read] == [None, None, None, 1, 2]
+    stay = near_dedup.drop_near_duplicates(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in stay) == sorted((i or 0, t or "") for i, t, _ in rows)
+    left = line_dedup.drop_repeated_passages(docs).collect()
+    assert [r["text"] for r in left if r["doc_id"] == 1] == [""]
+    model = language.fit_languages(docs.filter(~language.held_out()))
+    assert language.predict_languages(docs, model).count() == len(rows)
+
+
 def test_empty_tables(spark, no_docs):
     assert packing.pack_documents(no_docs, tokenizer_file("byte_bpe_50k.json")).count() == 0
     folder = fresh_folder(spark, "test")
