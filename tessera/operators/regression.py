@@ -351,6 +351,57 @@ def solve_normal(g: Gram, alpha: float = 0.0) -> np.ndarray:
     return np.linalg.solve(a, g.xty)
 
 
+def ridge_errors(df: DataFrame, x: str, y: str, k: int, fold: str, alphas: Sequence[float]) -> tuple[dict[float, float], Gram]:
+    """Cross-validated mean squared error per ridge strength, and the Gram
+    statistics of all rows for the final fit.
+
+    ``fold`` is an integer column. Each fold's rows are predicted by the fit on
+    all other folds. One pass over the data serves all folds and strengths.
+    """
+    grams = _grams(df, x, y, k, False, fold)
+    add = lambda parts: Gram(sum(g.xtx for g in parts), sum(g.xty for g in parts), sum(g.yty for g in parts), sum(g.n for g in parts))
+    if len(grams) < 2:
+        raise ValueError("cross-validation needs rows in at least two folds")
+    errors = dict.fromkeys(alphas, 0.0)
+    for held_out, own in grams.items():
+        rest = add([g for key, g in grams.items() if key != held_out])
+        for alpha in alphas:
+            w = solve_normal(rest, alpha)
+            errors[alpha] += float(w @ own.xtx @ w - 2 * w @ own.xty + own.yty)
+    total = add(list(grams.values()))
+    return {alpha: error / total.n for alpha, error in errors.items()}, total
+
+
+@dataclass(frozen=True)
+class CentredFit:
+    """Least squares as ``level + weights.(x - centres)``."""
+
+    centres: tuple[float, ...]
+    weights: tuple[float, ...]
+    level: float
+
+
+def fit_centred(df: DataFrame, x: str, y: str, k: int) -> CentredFit:
+    """Least squares with an intercept for features of any unit and origin.
+
+    The features are centred and scaled before the Gram matrix is built, so
+    coordinates that vary by a thousandth of their size lose no digits. Raises
+    ValueError if the fit has no unique solution.
+    """
+    rows = _complete(df, x, y)
+    slots = [F.get("__x", F.lit(j)) for j in range(k)]
+    found = rows.agg(F.avg("__y"), *map(F.avg, slots), *map(F.stddev_pop, slots)).first()
+    level, centres, spreads = found[0], found[1 : k + 1], found[k + 1 :]
+    if level is None:
+        raise ValueError("no rows to fit")
+    constant = [j + 1 for j in range(k) if spreads[j] <= 1e-12 * abs(centres[j])]
+    if constant:
+        raise ValueError(f"features {constant} are constant; the least-squares weights are not unique")
+    scaled = F.array(*[(slot - c) / s for slot, c, s in zip(slots, centres, spreads, strict=True)])
+    w = solve_normal(gram(rows.select(scaled.alias("x"), (F.col("__y") - level).alias("y")), "x", "y", k))
+    return CentredFit(tuple(centres), tuple(float(v / s) for v, s in zip(w, spreads, strict=True)), level)
+
+
 @dataclass
 class DescentResult:
     weights: np.ndarray
@@ -436,13 +487,15 @@ def minibatch_history(
     batch_size: int = 30,
     fit_intercept: bool = False,
     penalty_weight: float = 1.0,
+    zero_below: float = 0.0,
 ) -> DataFrame:
     """Mini-batch descent for several fits over the same ordered rows.
 
     Rows are ordered by the unique ``order_col`` and cut into batches of
     ``batch_size``; step ``t`` uses batch ``(t - 1) mod B``, one batch per
     step, no early stop: ``w -= step * (loss gradient + penalty_weight *
-    penalty gradient)``. Returns one row per fit and iteration: ``fit`` (index
+    penalty gradient)``. After a step, weights smaller than ``zero_below`` in
+    size become 0, so that rounding can't decide their sign. Returns one row per fit and iteration: ``fit`` (index
     into ``configs``), ``iteration``, ``batch``, ``loss_value`` and
     ``penalty_value`` with the weights before the update, and ``weights``
     after it (intercept last when ``fit_intercept``).
@@ -489,6 +542,7 @@ def minibatch_history(
             loss_value, gradient = steps[i]
             pen_value, pen_grad = penalty_terms(w[i], c.penalty)
             w[i] = w[i] - step * (gradient + penalty_weight * np.asarray(pen_grad))
+            w[i][np.abs(w[i]) < zero_below] = 0.0
             out.append((i, t, b, float(loss_value), float(penalty_weight * pen_value), w[i].tolist()))
     return df.sparkSession.createDataFrame(out, HISTORY_SCHEMA)
 

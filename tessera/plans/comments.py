@@ -13,6 +13,8 @@ feature setting once; both are cached while the per-label models are fitted.
 
 from __future__ import annotations
 
+import functools
+import itertools
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -30,6 +32,8 @@ from tessera.sources.tables import fit_partitions, read_table, spread
 ID = "comment_id"
 TEXT = "comment_text"
 WIDTHS = (500, 1000, 2000)
+#: L2 penalties tried when a model is selected.
+STRENGTHS = (0.0, 0.01, 0.1)
 SCORING_WIDTH = 2000
 MAX_ITER = 50
 W2V_SIZE = 100
@@ -252,16 +256,16 @@ def _w2v_features(prepared: DataFrame, labels: Sequence[str], cached: list) -> D
     return feats
 
 
-def _test_scores(settings: Sequence[tuple[dict, DataFrame]], labels: Sequence[str]) -> DataFrame:
-    """Fit one logistic model per (setting, label) on training rows, all fits
-    side by side, and score the test rows: tags..., comment_id, label, score,
-    truth."""
+def _test_scores(settings: Sequence[tuple[dict, DataFrame]], labels: Sequence[str], strength: float = 0.0) -> DataFrame:
+    """Fit one logistic model per (setting, label) on training rows, with an L2
+    penalty of ``strength``, all fits side by side, and score the test rows:
+    tags..., comment_id, label, score, truth."""
     tasks = []
     for _, feats in settings:
         train = feats.filter(F.col("side") == "train")
         train = fit_partitions(train, feats.count())
         tasks.extend((train, "features", l) for l in labels)
-    models = C.fit_logistic_models(tasks, MAX_ITER)
+    models = C.fit_logistic_models(tasks, MAX_ITER, strength)
     frames = []
     for i, (tags, feats) in enumerate(settings):
         stage = PipelineModel(stages=models[i * len(labels) : (i + 1) * len(labels)])
@@ -336,6 +340,46 @@ def featurizer_comparison_from_csv(spark: SparkSession, csv_path: str) -> DataFr
     return featurizer_comparison(spark, comments)
 
 
+def comments_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """label, num_features, strength, validation_auc, chosen, test_auc.
+
+    A quarter of the training comments, by a hash of their id, validates every
+    pair of hash width and penalty strength. Each label's best pair is fitted
+    anew on all training comments and tested; of equals, the one with fewer
+    features, then the stronger penalty, is best."""
+    comments = _comments(spark, folder)
+    labels = labels_of(comments)
+    cached = [_persist(prepare(comments).select(ID, "side", "tokens", *labels))]
+    validates = F.conv(F.substring(F.md5(ID), 9, 8), 16, 10).cast("long") % 100 >= 75
+    inner = cached[0].filter(F.col("side") == "train").withColumn("side", F.when(validates, "test").otherwise("train"))
+    by = ["label", "num_features", "strength"]
+
+    def aucs(scores: Sequence[DataFrame]) -> dict[tuple, float | None]:
+        auc = C.roc_auc(functools.reduce(DataFrame.unionByName, scores), "score", "truth", by)
+        return {tuple(row[c] for c in by): row["auc"] for row in auc.collect()}  # one row per model
+
+    try:
+        features = {m: _tfidf_features(inner, labels, m, cached) for m in WIDTHS}
+        tagged = lambda strength: [({"num_features": m, "strength": strength}, features[m]) for m in WIDTHS]
+        validation = aucs([_test_scores(tagged(strength), labels, strength) for strength in STRENGTHS])
+        best = {}
+        for (label, m, strength), auc in validation.items():
+            if auc is not None:
+                best[label] = max(best.get(label, ()), (auc, -m, strength))
+        chosen = {(label, -m, strength) for label, (_, m, strength) in best.items()}
+        refits = {m: _tfidf_features(cached[0], labels, m, cached) for m in {m for _, m, _ in chosen}}
+        tested = [_test_scores([({"num_features": m, "strength": s}, refits[m])], [label], s) for label, m, s in sorted(chosen)]
+        test = aucs(tested) if tested else {}
+    finally:
+        for c in cached:
+            c.unpersist()
+    keys = itertools.product(labels, WIDTHS, STRENGTHS)
+    rows = [(*key, validation.get(key), key in chosen, test.get(key)) for key in keys]
+    return spark.createDataFrame(
+        rows, "label string, num_features int, strength double, validation_auc double, chosen boolean, test_auc double"
+    )
+
+
 def comments_tfidf_logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """comment_id, label, score for test rows from width-2000 TF-IDF models."""
     comments = _comments(spark, folder)

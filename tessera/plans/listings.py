@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import is_finite, parse_number, parse_outcome
+from tessera.operators import regression as R
 from tessera.operators.joins import null_safe_join
 from tessera.operators.moments import mean_variance, merge_moments, partial_moments
 from tessera.sources.csv import csv_column_scan
@@ -265,3 +266,23 @@ PRICE_MOMENTS_BY_MONTH_SQL = _PARSED_CTE + """
 SELECT CAST(date_trunc('month', scraped_at) AS DATE) AS month, CAST(count(v) AS BIGINT) AS n, avg(v) AS mean, var_pop(v) AS var_pop
 FROM p GROUP BY 1
 """
+
+
+ESTIMATE_FEATURES = ("latitude", "longitude", "minimum_nights", "number_of_reviews", "host_listings_count", "availability_365")
+
+
+def price_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """listing_id, price and estimate for every listing row.
+
+    The nightly price is fitted by least squares on the listing's numeric
+    fields, over the rows where all of them and the price are finite numbers.
+    An unreadable price is NULL and estimated all the same; an unreadable field
+    leaves the estimate NULL."""
+    usable = lambda c: F.when(is_finite(parse_number(c)), parse_number(c))
+    fields = F.array(*map(usable, ESTIMATE_FEATURES))
+    rows = read_table(spark, folder, "listings").select("listing_id", usable("price").alias("price"), fields.alias("fields"))
+    fit = R.fit_centred(rows, "fields", "price", len(ESTIMATE_FEATURES))
+    estimate = F.lit(fit.level)
+    for slot, (weight, centre) in enumerate(zip(fit.weights, fit.centres, strict=True)):
+        estimate = estimate + weight * (F.get("fields", F.lit(slot)) - centre)
+    return rows.select("listing_id", "price", estimate.alias("estimate"))

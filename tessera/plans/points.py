@@ -7,11 +7,14 @@ slots, so rows of other widths are scored when they have at least three.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.parsing import is_finite
 from tessera.operators import regression as R
 from tessera.operators.estimator import LinearRegressionGD, LinearRegressionGDModel
 from tessera.sources.storage import fresh_folder
@@ -203,6 +206,26 @@ def points_ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(w)], "slot int, weight double")
 
 
+def points_minibatch_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Mini-batch descent with intercept for every loss and penalty:
+    loss, penalty, slot 1..4 (4 = intercept), weight.
+
+    Batches grow with the table, so that the 300 steps reach every row. Points
+    with a missing or non-finite slot are left out."""
+    steps = 300
+    finite = F.forall("features", lambda v: F.coalesce(is_finite(v), F.lit(False)))
+    points = R.valid_packed(_points(spark, folder), "features", WIDTH).filter(finite)
+    points = points.select("point_id", F.slice("features", 1, FEATURES).alias("x"), F.get("features", F.lit(FEATURES)).alias("y"))
+    size = max(30, math.ceil(points.count() / steps))
+    fits = [R.FitConfig(loss, penalty) for loss in R.LOSSES for penalty in R.PENALTIES]
+    history = R.minibatch_history(
+        points, "point_id", "x", "y", FEATURES, fits, step=1e-3, max_iter=steps, batch_size=size, fit_intercept=True, zero_below=1e-12
+    )
+    names = F.array(*[F.struct(F.lit(c.loss).alias("loss"), F.lit(c.penalty).alias("penalty")) for c in fits])
+    last = history.filter(F.col("iteration") == steps).select(F.get(names, "fit").alias("of"), F.posexplode("weights").alias("at", "weight"))
+    return last.select("of.loss", "of.penalty", (F.col("at") + 1).cast("int").alias("slot"), "weight")
+
+
 def _estimator(step: float) -> LinearRegressionGD:
     return LinearRegressionGD(inputCol="features", outputCol="prediction", maxIter=200, stepSize=step, tol=1e-4, vectorSize=WIDTH)
 

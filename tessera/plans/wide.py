@@ -2,7 +2,7 @@
 
 The closed forms and the losses read the table once through one aggregate.
 Mini-batch descent reads at most ``max_iter * batch_size`` rows in ``row_id``
-order and runs each fit's sequential loop in one task.
+order, with one small job per step for absolute loss.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import regression as R
 from tessera.operators.estimator import LinearRegressionGD
+from tessera.sources.storage import fresh_folder
 from tessera.sources.tables import read_table
 
 STEP = 1e-3
@@ -93,6 +94,26 @@ def wide_ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
     return _closed_form(spark, folder, 1.0)
 
 
+RIDGE_STRENGTHS = (1.0, 10.0, 100.0, 1000.0, 10000.0)
+
+
+def wide_ridge_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """alpha, mse, chosen: five-fold cross-validated error per ridge strength.
+
+    The folds follow from a hash of ``row_id``. Of equal errors the strongest
+    penalty is chosen. The weights of the refit on all rows are written as a
+    table (alpha, slot, weight) to a fresh work folder."""
+    wide = _wide(spark, folder)
+    digits = F.substring(F.md5(F.col("row_id").cast("string")), 1, 8)
+    folded = wide.withColumn("fold", F.conv(digits, 16, 10).cast("long") % 5)
+    errors, total = R.ridge_errors(folded, "features", "label", feature_width(wide), "fold", RIDGE_STRENGTHS)
+    best = min(errors, key=lambda alpha: (errors[alpha], -alpha))
+    weights = [(best, slot, float(w)) for slot, w in enumerate(R.solve_normal(total, best), 1)]
+    refit = spark.createDataFrame(weights, "alpha double, slot int, weight double")
+    refit.write.parquet(fresh_folder(spark, "wide_ridge_weights"))
+    return spark.createDataFrame([(a, e, a == best) for a, e in errors.items()], "alpha double, mse double, chosen boolean")
+
+
 ALL_FITS = [R.FitConfig(loss, penalty) for loss in R.LOSSES for penalty in R.PENALTIES]
 
 

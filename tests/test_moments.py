@@ -145,3 +145,19 @@ def test_month_and_split_jobs(spark, sf001, odd):
         assert tuple(sum(r[c] for r in sides if r["label"] == label) for c in ("positives", "negatives")) == counts
     ols, ridge = ([r["weight"] for r in fit(spark, sf001).orderBy("slot").collect()] for fit in (points.points_ols_fit, points.points_ridge_fit))
     assert sum(w * w for w in ridge[:3]) < sum(w * w for w in ols[:3])
+
+
+@pytest.mark.parametrize("table", ["sf001", "odd"])
+def test_price_estimate_is_the_least_squares_fit(spark, request, table):
+    import numpy as np
+
+    folder = request.getfixturevalue(table)
+    rows = listings.price_estimate(spark, folder).collect()
+    assert len(rows) == spark.read.parquet(f"{folder}/listings.parquet").count()
+    assert any(r["price"] is None and r["estimate"] is not None for r in rows)
+    fitted = [r for r in rows if r["price"] is not None and r["estimate"] is not None]
+    residuals = np.array([r["estimate"] - r["price"] for r in fitted])
+    assert abs(residuals.mean()) < 1e-6
+    # residuals of a least-squares fit are uncorrelated with its estimates
+    estimates = np.array([r["estimate"] for r in fitted])
+    assert abs(np.corrcoef(residuals, estimates)[0, 1]) < 1e-6

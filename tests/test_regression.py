@@ -1,3 +1,4 @@
+import hashlib
 import math
 
 import numpy as np
@@ -285,3 +286,52 @@ def test_model_roundtrip_scores_identically(spark, sf001):
     assert len(out) == spark.read.parquet(f"{sf001}/points.parquet").count()
     for r in out:
         assert repr(r["original"]) == repr(r["loaded"]) == repr(r["staged"])
+
+
+@pytest.mark.parametrize("table", ["sf001", "odd"])
+def test_points_minibatch_fit_matches_brute_force(spark, request, table):
+    folder = request.getfixturevalue(table)
+    rows = spark.read.parquet(f"{folder}/points.parquet").orderBy("point_id").collect()
+    valid = [r["features"] for r in rows if r["features"] and len(r["features"]) == 4]
+    data = np.array([f for f in valid if None not in f and np.isfinite(f).all()])
+    Xm, size = np.hstack([data[:, :3], np.ones((len(data), 1))]), max(30, math.ceil(len(data) / 300))
+    got = points.points_minibatch_fit(spark, folder).collect()
+    assert len(got) == 24
+    for loss in R.LOSSES:
+        own = sorted((r["slot"], r["weight"]) for r in got if (r["loss"], r["penalty"]) == (loss, "l2"))
+        want = _brute_minibatch(Xm, data[:, 3], loss, "l2", 300, size, 1e-3, [0.0] * 4)[-1][3]
+        assert [w for _, w in own] == pytest.approx(list(want), rel=1e-8)
+
+
+def test_tiny_weights_become_zero(spark, tiny):
+    rows = R.minibatch_history(tiny, "id", "x", "y", 2, [R.FitConfig("mse", "l1")], max_iter=3, batch_size=2, zero_below=1.0).collect()
+    assert all(r["weights"] == [0.0, 0.0] for r in rows)
+
+
+def test_ridge_selection_matches_numpy(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/wide_points.parquet").collect()
+    Xm, ym = np.array([r["features"] for r in rows]), np.array([r["label"] for r in rows])
+    fold = np.array([int(hashlib.md5(str(r["row_id"]).encode()).hexdigest()[:8], 16) % 5 for r in rows])
+    got = {r["alpha"]: r for r in wide.wide_ridge_selection(spark, sf001).collect()}
+    for alpha, row in got.items():
+        errors = []
+        for f in range(5):
+            own = Xm[fold != f]
+            w = np.linalg.solve(own.T @ own + alpha * np.eye(55), own.T @ ym[fold != f])
+            errors += list((Xm[fold == f] @ w - ym[fold == f]) ** 2)
+        assert row["mse"] == pytest.approx(np.mean(errors), rel=1e-9)
+    assert [a for a, r in got.items() if r["chosen"]] == [min(got, key=lambda a: got[a]["mse"])]
+
+
+def test_centred_fit_keeps_its_digits(spark):
+    rng = np.random.default_rng(4)
+    Xm = rng.normal(size=(200, 2)) * [1e-4, 1e5] + [5e4, -3.0]  # a narrow coordinate far from 0 beside a wide one
+    ym = 3 + (Xm - [5e4, -3.0]) @ [1e4, 1e-5] + rng.normal(size=200) * 0.1
+    df = spark.createDataFrame(pd.DataFrame({"x": Xm.tolist(), "y": ym}))
+    fit = R.fit_centred(df, "x", "y", 2)
+    scaled = np.hstack([(Xm - Xm.mean(axis=0)) / Xm.std(axis=0), np.ones((200, 1))])
+    want = scaled @ np.linalg.lstsq(scaled, ym, rcond=None)[0]
+    np.testing.assert_allclose(fit.level + (Xm - fit.centres) @ fit.weights, want, rtol=1e-6)
+    constant = df.withColumn("x", F.array(F.get("x", F.lit(0)), F.lit(0.1)))
+    with pytest.raises(ValueError, match="not unique"):
+        R.fit_centred(constant, "x", "y", 2)

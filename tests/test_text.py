@@ -280,3 +280,17 @@ def test_many_fits_at_once(spark):
     rows = spark.range(60).select(array_to_vector(F.array(F.rand(1), F.rand(2))).alias("x"), (F.col("id") % 2).alias("y")).cache()
     for _ in range(3):
         assert len(C.fit_logistic_models([(rows, "x", "y")] * 18, max_iter=3)) == 18
+
+
+def test_model_selection(spark, sf001):
+    rows = comments.comments_model_selection(spark, sf001).collect()
+    labels = {r["label"] for r in rows}
+    assert len(rows) == 9 * len(labels)
+    plain = {(r["label"], r["num_features"]): r["auc"] for r in comments.comments_tfidf_auc(spark, sf001).collect()}
+    for label in labels:
+        known = [r for r in rows if r["label"] == label and r["validation_auc"] is not None]
+        best = max(known, key=lambda r: (r["validation_auc"], -r["num_features"], r["strength"]), default=None)
+        assert [r for r in rows if r["label"] == label and r["chosen"]] == ([best] if best else [])
+        assert all(r["test_auc"] is None for r in rows if r["label"] == label and not r["chosen"])
+        if best and best["strength"] == 0:
+            assert best["test_auc"] == pytest.approx(plain[label, best["num_features"]], abs=0.02)
