@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.linalg import dot, sign
 from tessera.operators.numbering import first_rows, row_positions
-from tessera.sources.storage import materialize
+from tessera.sources.storage import fresh_folder
 
 # The per-task NumPy code of this module is shipped to executors by value, so
 # executors need NumPy, pandas and PyArrow but not this package.
@@ -195,7 +195,7 @@ def gradient_table(df: DataFrame, x: str, y: str, sets: Sequence[WeightSet]) ->
     holds one row per set, slot and partition. Rows with a NULL slot or label
     are left out.
     """
-    sums = _residual_sums(df, x, y, [ws.all_slots() for ws in sets], sets[0].intercept is not None)
+    sums = _residual_sums(_complete(df, x, y), [ws.all_slots() for ws in sets], sets[0].intercept is not None)
     ids = F.array(*[F.lit(ws.set_id).cast("long") for ws in sets])
     mean = lambda c: F.sum(c) / F.sum("rows")
     grouped = sums.select("fit", "rows", F.posexplode(F.arrays_zip("signed", "scaled")).alias("pos", "g")).groupBy("fit", "pos")
@@ -217,8 +217,8 @@ def _design(batch: pa.RecordBatch, k: int, fit_intercept: bool) -> tuple[np.ndar
     return features, batch.column(1).to_numpy(zero_copy_only=False)
 
 
-def _residual_sums(df: DataFrame, x: str, y: str, weights: Sequence[Sequence[float]], fit_intercept: bool) -> DataFrame:
-    """Per partition and weight vector (``fit``): ``rows``, and the sums of
+def _residual_sums(complete: DataFrame, weights: Sequence[Sequence[float]], fit_intercept: bool) -> DataFrame:
+    """Per partition of complete rows and weight vector (``fit``): ``rows``, and the sums of
     ``|r|`` (``absolute``), ``sign(r) x`` (``signed``) and ``r x`` (``scaled``)."""
     w = np.array(weights, dtype=float)
     k = w.shape[1] - fit_intercept
@@ -232,11 +232,10 @@ def _residual_sums(df: DataFrame, x: str, y: str, weights: Sequence[Sequence[flo
             signed, scaled = signed + np.sign(r) @ features, scaled + r @ features
         if rows:
             yield pa.record_batch(
-                {"fit": list(range(len(w))), "rows": [rows] * len(w), "absolute": absolute, "signed": signed.tolist(), "scaled": scaled.tolist()}
+                {"fit": pa.array(range(len(w)), pa.int32()), "rows": [rows] * len(w), "absolute": absolute, "signed": signed.tolist(), "scaled": scaled.tolist()}
             )
 
-    schema = "fit long, rows long, absolute double, signed array<double>, scaled array<double>"
-    return _complete(df, x, y).mapInArrow(per_partition, schema).withColumn("fit", F.col("fit").cast("int"))
+    return complete.mapInArrow(per_partition, "fit int, rows long, absolute double, signed array<double>, scaled array<double>")
 
 
 def objective_table(df: DataFrame, x: str, y: str, sets: Sequence[WeightSet], penalty: str) -> DataFrame:
@@ -518,7 +517,11 @@ def minibatch_history(
         raise ValueError("no rows to fit")
     used = min(n_total, max_iter * batch_size)
     rows = first_rows(df.select(order_col, F.col(x).alias("__x"), F.col(y).cast("double").alias("__y")), order_col, used, n_total)
-    rows = materialize(rows.withColumn("__b", F.floor(F.col("position") / F.lit(batch_size)).cast("long")))
+    rows = _complete(rows.withColumn("__b", F.floor(F.col("position") / F.lit(batch_size)).cast("long")), "__x", "__y", "__b")
+    # one folder per batch, so that a step reads its own rows only
+    folder = fresh_folder(df.sparkSession, "descent_batches")
+    rows.write.partitionBy("__b").parquet(folder)
+    rows = df.sparkSession.read.schema("__x array<double>, __y double, __b long").parquet(folder)
     n_batches = math.ceil(n_total / batch_size)
     squared = [i for i, c in enumerate(configs) if c.loss == "mse"]
     absolute = [i for i, c in enumerate(configs) if c.loss == "mae"]
@@ -533,7 +536,7 @@ def minibatch_history(
             product = g.xtx @ w[i]
             steps[i] = max(0.0, float(w[i] @ product - 2 * w[i] @ g.xty + g.yty)) / g.n, 2 * (product - g.xty) / g.n
         if absolute:
-            sums = _residual_sums(rows.filter(F.col("__b") == b), "__x", "__y", w[absolute], fit_intercept).collect()
+            sums = _residual_sums(rows.filter(F.col("__b") == b), w[absolute], fit_intercept).collect()
             for number, i in enumerate(absolute):
                 own = [r for r in sums if r["fit"] == number]
                 n = sum(r["rows"] for r in own)
