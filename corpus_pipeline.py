@@ -29,7 +29,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
     """Documents without later copies of passages; one that consists of such
     copies alone is dropped."""
     changed = drop_repeated_passages(docs)
-    left = changed.filter((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    left = changed.filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
