@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.words import exact, window_hashes, word_hashes
-from tessera.sources.storage import materialize
+from tessera.sources.storage import fresh_folder, materialize
 from tessera.sources.tables import read_table
 
 #: A pair of similarity 0.8 meets in at least one band with probability 1 - 3e-6.
@@ -86,21 +86,18 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[p
         )
 
 
-def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(text.as_py() or "", shingle_words).tobytes() for text in batch.column(2)]
-        yield pa.record_batch({"doc_id": batch.column(0), "cluster": batch.column(1), "shingles": pa.array(sets, pa.binary())})
-
-
 def _similar(common: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | bool:
     return 100 * common >= SIMILAR_PERCENT * (a + b - common)
 
 
-def _compare_with_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_with_centre(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    last, b = None, np.zeros(0, np.uint64)
     for batch in batches:
         sizes, linked = [], []
-        for own, centre in zip(batch.column(2), batch.column(3), strict=True):
-            a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (own, centre))
+        for cluster, own, centre in zip(*batch.columns[1:], strict=True):
+            if cluster != last:  # members of a cluster mostly follow one another
+                last, b = cluster, shingle_set(centre.as_py(), shingle_words)
+            a = shingle_set(own.as_py(), shingle_words)
             sizes.append(len(a))
             linked.append(bool(_similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))))
         yield pa.record_batch(
@@ -113,11 +110,11 @@ def _compare_with_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         )
 
 
-def _link_blocks(block: pa.Table) -> pa.Table:
+def _link_blocks(block: pa.Table, shingle_words: int) -> pa.Table:
     """Links between the open documents of one block and all of another that
     are needed to connect what is connected."""
     ids = block["doc_id"].to_numpy()
-    sets = [np.frombuffer(x.as_py(), np.uint64) for x in block["shingles"]]
+    sets = [shingle_set(text.as_py(), shingle_words) for text in block["text"]]
     searching = block["searching"].to_numpy()
     sizes = np.array([len(s) for s in sets])
     targets = np.flatnonzero(block["target"].to_numpy())
@@ -146,7 +143,7 @@ def _link_blocks(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _links_of_open(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _links_of_open(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Links of the documents that their cluster's centre doesn't link.
 
     Per cluster, the open documents and the linked ones are dealt into blocks
@@ -162,8 +159,8 @@ def _links_of_open(members: DataFrame, sets: DataFrame) -> DataFrame:
             transform(sequence(0L, n_open + n_linked - 1), b -> struct(own as open_block, b as block, true as searching, b = own as target)),
             transform(filter(sequence(0L, n_open - 1), o -> o != own), o -> struct(o as open_block, own as block, false as searching, true as target))))"""
     dealt = dealt.withColumn("own", own).select("doc_id", "cluster", F.expr(meetings).alias("meetings"))
-    meeting = dealt.join(sets.select("doc_id", "shingles"), "doc_id").select("doc_id", "cluster", "shingles", F.inline("meetings"))
-    return meeting.groupBy("cluster", "open_block", "block").applyInArrow(_link_blocks, "a long, b long")
+    meeting = dealt.join(texts.select("doc_id", "text"), "doc_id").select("doc_id", "cluster", "text", F.inline("meetings"))
+    return meeting.groupBy("cluster", "open_block", "block").applyInArrow(lambda block: _link_blocks(block, shingle_words), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,12 +190,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_
     clusters = connected_components(candidates)
 
     in_clusters = texts.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
-    in_clusters = in_clusters.select("doc_id", "cluster", "text").dropDuplicates(["doc_id"])
-    sets = materialize(in_clusters.mapInArrow(lambda b: _sets(b, shingle_words), "doc_id long, cluster long, shingles binary"))
-    centres = sets.filter("doc_id = cluster").select("cluster", F.col("shingles").alias("centre"))
-    beside = sets.join(centres, "cluster").select("doc_id", "cluster", "shingles", "centre")
-    compared = materialize(beside.mapInArrow(_compare_with_centre, "doc_id long, cluster long, size long, linked boolean"))
-    found = _links_of_open(compared, sets)
+    # texts are stored and shuffled rather than their sets, which are larger and can't be compressed
+    folder = fresh_folder(docs.sparkSession, "near_dedup")
+    in_clusters.select("doc_id", "cluster", "text").dropDuplicates(["doc_id"]).write.option("compression", "zstd").parquet(folder)
+    members = docs.sparkSession.read.schema("doc_id long, cluster long, text string").parquet(folder)
+    centres = members.filter("doc_id = cluster").select("cluster", F.col("text").alias("centre"))
+    beside = members.join(centres, "cluster").select("doc_id", "cluster", "text", "centre")
+    compared = beside.mapInArrow(lambda b: _compare_with_centre(b, shingle_words), "doc_id long, cluster long, size long, linked boolean")
+    compared = materialize(compared)
+    found = _links_of_open(compared, members, shingle_words)
     links = compared.filter("linked").select(F.col("doc_id").alias("a"), F.col("cluster").alias("b")).unionByName(found)
     components = connected_components(links)
 
