@@ -65,12 +65,15 @@ def thread_messages(
     Paragraphs are compared in lower case with single blanks. One that several
     messages of a chat wrote belongs to the first of them; of several messages
     quoted, the latest is replied to. Null texts count as empty and a null turn
-    comes before all others. Repeated rows count once; other columns are
-    ignored; an empty table gives no rows.
+    comes before all others; messages without a ``conv_id`` form one chat.
+    Repeated rows count once; other columns are ignored; an empty table gives no
+    rows.
     """
     place = F.struct(F.coalesce(F.col(order_col).cast("long"), F.lit(-1)).alias("turn"), F.xxhash64(role_col, text_col).alias("hash"))
     text = F.coalesce(text_col, F.lit(""))
-    sent = messages.select(F.col(chat_col).alias("chat"), place.alias("message"), F.col(role_col).alias("role"), text.alias("text"))
+    # within a struct, a null equals a null in joins
+    chat = F.struct(F.col(chat_col).alias("id"))
+    sent = messages.select(chat.alias("chat"), place.alias("message"), F.col(role_col).alias("role"), text.alias("text"))
     sent = sent.dropDuplicates(["chat", "message"])
     lines = materialize(_lines(sent))
 
@@ -88,7 +91,7 @@ def thread_messages(
     rows = linked.join(depths, ["chat", "message"]).join(own, ["chat", "message"], "left")
     turn = lambda c: F.when(F.col(c)["turn"] >= 0, F.col(c)["turn"])
     return rows.select(
-        F.col("chat").alias("conv_id"),
+        F.col("chat")["id"].alias("conv_id"),
         turn("message").alias("turn"),
         "role",
         F.btrim(F.coalesce("text", F.lit("")), F.lit("\n")).alias("text"),

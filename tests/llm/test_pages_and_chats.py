@@ -69,6 +69,26 @@ def test_damaged_payload_is_noticed(spark):
         warc.read_archive(spark, folder).collect()
 
 
+MAIL = "conv_id long, turn long, role string, text string"
+
+
+def replies(spark, mail):
+    rows = quotes.thread_messages(spark.createDataFrame(mail, MAIL)).collect()
+    return {(r["conv_id"], r["turn"]): (r["text"], r["reply_to"], r["thread"], r["depth"]) for r in rows}
+
+
+def test_messages_without_a_chat_are_kept(spark):
+    # made-up mail
+    mail = [(None, 0, "ann", "Lunch?"), (None, 1, "bob", "> Lunch?\nYes."), (None, 2, None, None), (None, None, "cat", "Hello."), (1, 0, "ann", "> Yes.\nFine.")]
+    assert replies(spark, mail) == {
+        (None, 0): ("Lunch?", None, 0, 0),
+        (None, 1): ("Yes.", 0, 0, 1),
+        (None, 2): ("", None, 2, 0),
+        (None, None): ("Hello.", None, None, 0),
+        (1, 0): ("Fine.", None, 0, 0),
+    }
+
+
 def test_replies_follow_quotations(spark):
     # made-up mail
     mail = [
