@@ -63,8 +63,8 @@ def thread_messages(
     that replies to none begins a thread) and ``depth``.
 
     Paragraphs are compared in lower case with single blanks. One that several
-    messages of a chat wrote belongs to the first of them; of several messages
-    quoted, the latest is replied to. Null texts count as empty and a null turn
+    messages of a chat wrote belongs to the latest of them before the quotation;
+    of several messages quoted, the latest is replied to. Null texts count as empty and a null turn
     comes before all others; messages without a ``conv_id`` form one chat.
     Repeated rows count once; other columns are ignored; an empty table gives no
     rows.
@@ -79,10 +79,14 @@ def thread_messages(
 
     paragraphs = lines.filter("level < 2 and not blank").groupBy("chat", "message", "level", "paragraph").agg(_joined(" ").alias("passage"))
     plain = F.lower(F.trim(F.regexp_replace("passage", r"\s+", " ")))
-    paragraphs = materialize(paragraphs.select("chat", "message", "level", F.sha2(plain, 256).alias("digest")))
-    # one row per passage and chat, however many messages repeat it
-    writers = paragraphs.filter("level = 0").groupBy("chat", "digest").agg(F.min("message").alias("writer"))
-    quoted = paragraphs.filter("level = 1").join(writers, ["chat", "digest"]).filter("writer < message")
+    paragraphs = materialize(paragraphs.select("chat", "message", F.col("message.turn").alias("turn"), "level", F.sha2(plain, 256).alias("digest")))
+    # one row per passage, chat and turn, however many messages repeat it
+    wrote = F.when(F.col("level") == 0, F.col("message"))
+    turns = paragraphs.groupBy("chat", "digest", "turn").agg(F.min(wrote).alias("beside"), F.max(wrote).alias("last"))
+    before = Window.partitionBy("chat", "digest").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    writers = turns.withColumn("earlier", F.max("last").over(before)).select("chat", "digest", "turn", "earlier", "beside")
+    quoted = paragraphs.filter("level = 1").join(writers, ["chat", "digest", "turn"])
+    quoted = quoted.withColumn("writer", F.coalesce("earlier", F.when(F.col("beside") < F.col("message"), F.col("beside")))).filter("writer is not null")
     replies = quoted.groupBy("chat", "message").agg(F.max("writer").alias("reply_to"))
     linked = sent.select("chat", "message", "role").join(replies, ["chat", "message"], "left")
     depths = _depths(linked)

@@ -89,6 +89,24 @@ def test_messages_without_a_chat_are_kept(spark):
     }
 
 
+def test_repeated_answers_are_told_apart(spark):
+    # made-up mail
+    mail = [(1, 0, "ann", "Hi"), (1, 1, "bob", "> Hi\nok"), (1, 2, "ann", "> ok\nNext?"), (1, 3, "bob", "> Next?\nok"), (1, 4, "ann", "> ok\nfine")]
+    mail += [(1, 4, "cat", "ok"), (2, None, "ann", "ok"), (2, 1, "bob", "> ok\nok")]
+    rows = quotes.thread_messages(spark.createDataFrame(mail, MAIL)).collect()
+    found = {(r["conv_id"], r["turn"], r["role"]): (r["reply_to"], r["thread"], r["depth"]) for r in rows}
+    assert found == {
+        (1, 0, "ann"): (None, 0, 0),
+        (1, 1, "bob"): (0, 0, 1),
+        (1, 2, "ann"): (1, 0, 2),
+        (1, 3, "bob"): (2, 0, 3),
+        (1, 4, "ann"): (3, 0, 4),
+        (1, 4, "cat"): (None, 4, 0),
+        (2, None, "ann"): (None, None, 0),
+        (2, 1, "bob"): (None, None, 1),
+    }
+
+
 def test_replies_follow_quotations(spark):
     # made-up mail
     mail = [
