@@ -2,8 +2,8 @@
 
 Lines are read by how often they are quoted. Quoted paragraphs are normalised
 and hashed, and joined to the message that wrote them; the message quoted at the
-first level is the one replied to. Following the replies gives every message its
-thread and its depth, and what remains of its text are its own words.
+lowest level is the one replied to. Following the replies gives every message
+its thread and its depth, and what remains of its text are its own words.
 """
 
 from __future__ import annotations
@@ -64,10 +64,10 @@ def thread_messages(
 
     Paragraphs are compared in lower case with single blanks. One that several
     messages of a chat wrote belongs to the latest of them before the quotation;
-    of several messages quoted, the latest is replied to. Null texts count as empty and a null turn
-    comes before all others; messages without a ``conv_id`` form one chat.
-    Repeated rows count once; other columns are ignored; an empty table gives no
-    rows.
+    of several messages quoted, the latest at the lowest quote level with a known
+    writer is replied to. Null texts count as empty and a null turn comes before
+    all others; messages without a ``conv_id`` form one chat. Repeated rows count
+    once; other columns are ignored; an empty table gives no rows.
     """
     place = F.struct(F.coalesce(F.col(order_col).cast("long"), F.lit(-1)).alias("turn"), F.xxhash64(role_col, text_col).alias("hash"))
     text = F.coalesce(text_col, F.lit(""))
@@ -77,7 +77,7 @@ def thread_messages(
     sent = sent.dropDuplicates(["chat", "message"])
     lines = materialize(_lines(sent))
 
-    paragraphs = lines.filter("level < 2 and not blank").groupBy("chat", "message", "level", "paragraph").agg(_joined(" ").alias("passage"))
+    paragraphs = lines.filter("not blank").groupBy("chat", "message", "level", "paragraph").agg(_joined(" ").alias("passage"))
     plain = F.lower(F.trim(F.regexp_replace("passage", r"\s+", " ")))
     paragraphs = materialize(paragraphs.select("chat", "message", F.col("message.turn").alias("turn"), "level", F.sha2(plain, 256).alias("digest")))
     # one row per passage, chat and turn, however many messages repeat it
@@ -85,9 +85,10 @@ def thread_messages(
     turns = paragraphs.groupBy("chat", "digest", "turn").agg(F.min(wrote).alias("beside"), F.max(wrote).alias("last"))
     before = Window.partitionBy("chat", "digest").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     writers = turns.withColumn("earlier", F.max("last").over(before)).select("chat", "digest", "turn", "earlier", "beside")
-    quoted = paragraphs.filter("level = 1").join(writers, ["chat", "digest", "turn"])
+    quoted = paragraphs.filter("level > 0").join(writers, ["chat", "digest", "turn"])
     quoted = quoted.withColumn("writer", F.coalesce("earlier", F.when(F.col("beside") < F.col("message"), F.col("beside")))).filter("writer is not null")
-    replies = quoted.groupBy("chat", "message").agg(F.max("writer").alias("reply_to"))
+    nearest = F.max(F.struct(-F.col("level"), "writer"))["writer"]
+    replies = quoted.groupBy("chat", "message").agg(nearest.alias("reply_to"))
     linked = sent.select("chat", "message", "role").join(replies, ["chat", "message"], "left")
     depths = _depths(linked)
 

@@ -107,6 +107,17 @@ def test_repeated_answers_are_told_apart(spark):
     }
 
 
+def test_nested_quotations_link_where_the_outer_ones_do_not(spark):
+    # made-up mail
+    mail = [(1, 0, "ann", "Tea?"), (1, 1, "bob", "> Tea?\nNo."), (1, 2, "ann", "> > > Tea?\n> > No.\n> lost\nWhy?"), (1, 3, "bob", "> > Why?\n> Tea?\nSo.")]
+    assert replies(spark, mail) == {
+        (1, 0): ("Tea?", None, 0, 0),
+        (1, 1): ("No.", 0, 0, 1),
+        (1, 2): ("Why?", 1, 0, 2),
+        (1, 3): ("So.", 0, 0, 1),
+    }
+
+
 def test_replies_follow_quotations(spark):
     # made-up mail
     mail = [
