@@ -40,15 +40,14 @@ def _joined(separator: str) -> F.Column:
 
 def _depths(replies: DataFrame) -> DataFrame:
     """``thread`` (the first message) and ``depth`` of every message, by
-    doubling the steps up the replies until all have arrived."""
+    doubling the steps up the replies until all have arrived. A message that
+    went up fewer steps than it could has arrived and stays as it is."""
     up = replies.select("chat", "message", F.coalesce("reply_to", "message").alias("thread"), F.col("reply_to").isNotNull().cast("long").alias("depth"))
-    up, before = materialize(up), None
-    while (total := up.agg(F.sum("depth")).first()[0]) != before:
-        before = total
+    up, steps = materialize(up), 1
+    while not (moving := up.filter(F.col("depth") == steps)).isEmpty():
         above = up.select("chat", F.col("message").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more"))
-        up = materialize(
-            up.join(above, ["chat", "thread"]).select("chat", "message", F.col("next").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"))
-        )
+        moved = moving.join(above, ["chat", "thread"]).select("chat", "message", F.col("next").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"))
+        up, steps = materialize(up.filter(F.col("depth") < steps).unionByName(moved)), 2 * steps
     return up
 
 
