@@ -10,19 +10,19 @@ seed 42, over the token's UTF-8 bytes, non-negative modulo the width). Spark
 SQL's ``hash`` function is a different variant of the same hash and must not
 be used instead.
 
-Sparse vectors are turned into ``(bucket, value)`` rows without Python: a
-vector serialises to JSON as ``{type, size, indices, values}``, which parses
-back into arrays that explode in the JVM.
+Sparse vectors are turned into ``(bucket, value)`` rows without Python, from the
+arrays that they consist of.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import IDF, HashingTF, IDFModel, Tokenizer, Word2Vec, Word2VecModel
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, Tokenizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def fill_missing_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace NULL in the given string columns with ``""``; nothing else
     changes (labels keep their NULLs)."""
@@ -103,32 +103,6 @@ def idf_table(spark: SparkSession, model: IDFModel, num_features: int) -> DataFr
     return spark.createDataFrame(rows, "num_features int, bucket int, df bigint, idf double")
 
 
-#: Word2Vec trains in one partition at every corpus size, as MLlib does by
-#: default: with more, the vectors differ from run to run.
-WORD2VEC_PARTITIONS = 1
-
-
-def fit_word2vec(
-    train: DataFrame, tokens: str, out: str, seed: int, vector_size: int = 100, min_count: int = 5,
-    window_size: int = 5, max_iter: int = 1, num_partitions: int = WORD2VEC_PARTITIONS, order_by: str | None = None,
-) -> Word2VecModel:
-    """Learn word vectors from training token arrays.
-
-    Word2Vec's result depends on the order it sees sentences in, so the rows
-    are sorted by ``order_by`` first when given. More partitions train in
-    parallel at some cost in quality. The vocabulary (tokens seen ``min_count`` times) is
-    gathered on the driver, as MLlib does.
-    """
-    data = train.select(tokens)
-    if order_by is not None:
-        data = train.orderBy(order_by).select(tokens)
-    w2v = Word2Vec(
-        inputCol=tokens, outputCol=out, vectorSize=vector_size, minCount=min_count, windowSize=window_size,
-        maxIter=max_iter, seed=seed, numPartitions=num_partitions,
-    )
-    return w2v.fit(data)
-
-
 def token_occurrences(df: DataFrame, tokens: str, min_count: int = 1) -> DataFrame:
     """token, occurrences over every token of every row (empty token
     included), keeping tokens seen at least ``min_count`` times. The grouped
@@ -136,4 +110,3 @@ def token_occurrences(df: DataFrame, tokens: str, min_count: int = 1) -> DataFra
     one partial count per task."""
     occ = df.select(F.explode(tokens).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     return occ.filter(F.col("occurrences") >= min_count)
-

@@ -7,7 +7,7 @@ hash of ``comment_id``, and text is tokenized. Labels are every column but
 
 The classification jobs fit one logistic model per label on TF-IDF features
 (hash widths 500, 1000, 2000, IDF learned on training rows only) or on averaged
-Word2Vec vectors, and score test rows. Tokens are computed once and each
+word vectors, and score test rows. Tokens are computed once and each
 feature setting once; both are cached while the per-label models are fitted.
 """
 
@@ -20,12 +20,13 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, SQLTransformer, Tokenizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import classification as C
 from tessera.operators import text as X
+from tessera.operators.word_vectors import average_word_vectors, fit_word_vectors
 from tessera.sources.storage import fresh_folder, materialize
 from tessera.sources.tables import fit_partitions, read_table, spread
 
@@ -37,7 +38,6 @@ STRENGTHS = (0.0, 0.01, 0.1)
 SCORING_WIDTH = 2000
 MAX_ITER = 50
 W2V_SIZE = 100
-W2V_SEED = 42
 
 
 def _comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,17 +215,18 @@ SELECT token, CAST(count(*) AS BIGINT) AS occurrences FROM k GROUP BY token HAVI
 """
 
 
-def _word2vec(prepared: DataFrame):
-    train = prepared.filter(F.col("side") == "train")
-    return X.fit_word2vec(train, "tokens", "w2v", seed=W2V_SEED, vector_size=W2V_SIZE, order_by=ID)
+def _with_word_vectors(prepared: DataFrame) -> DataFrame:
+    """Add ``vector``, the average of a comment's word vectors, which are
+    learned from training rows."""
+    vectors = fit_word_vectors(prepared.filter(F.col("side") == "train"), "tokens", W2V_SIZE)
+    return average_word_vectors(prepared, "tokens", vectors, "vector", W2V_SIZE)
 
 
 def comments_word2vec_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """comment_id, side, vector: the average of the comment's word vectors
     (unknown tokens count in the divisor; no tokens gives zeros)."""
-    prepared = prepare(_comments(spark, folder))
-    model = _word2vec(prepared)
-    return model.transform(prepared).select(ID, "side", vector_to_array("w2v").alias("vector"))
+    prepared = prepare(_comments(spark, folder)).select(ID, "side", "tokens")
+    return _with_word_vectors(prepared).drop("tokens")
 
 
 # ---------------------------------------------------------- classification
@@ -250,8 +251,8 @@ def _tfidf_features(prepared: DataFrame, labels: Sequence[str], m: int, cached:
 
 def _w2v_features(prepared: DataFrame, labels: Sequence[str], cached: list) -> DataFrame:
     """Averaged word vectors (learned on training rows), cached."""
-    model = _word2vec(prepared)
-    feats = _persist(model.transform(prepared).select(ID, "side", *labels, F.col("w2v").alias("features")))
+    averaged = _with_word_vectors(prepared.select(ID, "side", "tokens", *labels))
+    feats = _persist(averaged.select(ID, "side", *labels, array_to_vector("vector").alias("features")))
     cached.append(feats)
     return feats
 
@@ -268,7 +269,7 @@ def _test_scores(settings: Sequence[tuple[dict, DataFrame]], labels: Sequence[st
     models = C.fit_logistic_models(tasks, MAX_ITER, strength)
     frames = []
     for i, (tags, feats) in enumerate(settings):
-        stage = PipelineModel(stages=models[i * len(labels) : (i + 1) * len(labels)])
+        stage = C.scoring_model(models[i * len(labels) : (i + 1) * len(labels)])
         scored = C.positive_scores(stage.transform(feats.filter(F.col("side") == "test")), [ID], labels, with_truth=True)
         frames.append(scored.select(*[F.lit(v).alias(k) for k, v in tags.items()], ID, "label", "score", "truth"))
     out = frames[0]

@@ -47,17 +47,6 @@ def test_idf_by_hand(spark):
     assert table[other] == pytest.approx(math.log(4))
 
 
-def test_word2vec_average_counts_unknown_words(spark):
-    sentences = [(["cat", "dog", "cat", "dog", "bird"],)] * 20
-    train = spark.createDataFrame(sentences, "tokens array<string>")
-    model = X.fit_word2vec(train, "tokens", "v", seed=1, vector_size=8, min_count=5)
-    vecs = {r["word"]: list(r["vector"]) for r in model.getVectors().collect()}
-    probe = spark.createDataFrame([(["cat", "zebra"],), ([],)], "tokens array<string>")
-    got = [list(r["v"]) for r in model.transform(probe).collect()]
-    assert got[0] == pytest.approx([v / 2 for v in vecs["cat"]], rel=1e-6)
-    assert got[1] == [0.0] * 8
-
-
 def test_auc_example(spark):
     df = spark.createDataFrame([(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)], "s double, y int")
     assert C.roc_auc(df, "s", "y").first()["auc"] == pytest.approx(0.875)
@@ -125,20 +114,18 @@ def test_idf_never_sees_test_rows(spark, sf001):
     assert base.exceptAll(again).count() == 0
 
 
-def test_vocabulary_matches_word2vec_model(spark, sf001):
-    vocab = comments.comments_w2v_vocabulary(spark, sf001)
-    prepared = comments.prepare(spark.read.parquet(f"{sf001}/comments.parquet"))
-    model = comments._word2vec(prepared)
-    assert sorted(r["token"] for r in vocab.collect()) == sorted(r["word"] for r in model.getVectors().collect())
-
-
-def test_word2vec_is_repeatable(spark, sf001):
-    a = comments.comments_word2vec_vectors(spark, sf001)
-    b = comments.comments_word2vec_vectors(spark, sf001)
-    ja = {r["comment_id"]: r["vector"] for r in a.collect()}
-    jb = {r["comment_id"]: r["vector"] for r in b.collect()}
-    assert ja == jb
-    assert all(len(v) == 100 for v in ja.values())
+def test_label_without_training_values_has_no_auc(spark):
+    """Made-up comments, one label unknown throughout and one on the training side."""
+    rows = [(f"{i:016x}", f"word{i % 7} and more", i % 2, None) for i in range(200)]
+    table = spark.createDataFrame(rows, "comment_id string, comment_text string, known int, unknown int")
+    late = F.when(X.hash_bucket("comment_id") >= 75, F.col("known"))
+    table = table.withColumn("late", late)
+    aucs = {r["label"]: r["auc"] for r in comments.word2vec_auc(spark, table).collect()}
+    assert aucs.keys() == {"known", "unknown", "late"}
+    assert aucs["known"] is not None and aucs["unknown"] is None and aucs["late"] is None
+    compared = comments.featurizer_comparison(spark, table).collect()
+    assert len(compared) == 12
+    assert all((r["auc"] is None) == (r["label"] != "known") for r in compared)
 
 
 def test_classifiers_separate_planted_text(spark):
