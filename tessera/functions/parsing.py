@@ -19,14 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters removed from both ends before parsing: space and tab.
+# Characters removed from both ends before parsing: space and tab, no line breaks.
 BLANKS = " \t"
 
 # Decimal numbers: sign, digits, optional fraction, optional exponent, optional d/f suffix.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?[dDfF]?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?[dDfF]?\z"
 
 # Special values, compared case-insensitively: nan, inf, infinity, with optional sign.
-SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -494,10 +494,14 @@ def minibatch_history(
     ``batch_size``; step ``t`` uses batch ``(t - 1) mod B``, one batch per
     step, no early stop: ``w -= step * (loss gradient + penalty_weight *
     penalty gradient)``. After a step, weights smaller than ``zero_below`` in
-    size become 0, so that rounding can't decide their sign. Returns one row per fit and iteration: ``fit`` (index
-    into ``configs``), ``iteration``, ``batch``, ``loss_value`` and
-    ``penalty_value`` with the weights before the update, and ``weights``
-    after it (intercept last when ``fit_intercept``).
+    size become 0, so that rounding can't decide their sign. Rows with a missing
+    slot or label keep their place in a batch but don't count; a batch of such rows
+    only has no loss (NULL), and only the penalty moves the weights.
+
+    Returns one row per fit and iteration: ``fit`` (index into ``configs``),
+    ``iteration``, ``batch``, ``loss_value`` and ``penalty_value`` with the weights
+    before the update, and ``weights`` after it (intercept last when
+    ``fit_intercept``).
     """
     for c in configs:
         check_loss_penalty(c.loss, c.penalty)
@@ -530,8 +534,8 @@ def minibatch_history(
     out = []
     for t in range(1, max_iter + 1):
         b = (t - 1) % n_batches
-        steps = {}
-        for i in squared:
+        steps: dict[int, tuple[float | None, np.ndarray | float]] = dict.fromkeys(range(len(configs)), (None, 0.0))
+        for i in squared if b in grams else ():
             g = grams[b]
             product = g.xtx @ w[i]
             steps[i] = max(0.0, float(w[i] @ product - 2 * w[i] @ g.xty + g.yty)) / g.n, 2 * (product - g.xty) / g.n
@@ -539,14 +543,14 @@ def minibatch_history(
             sums = _residual_sums(rows.filter(F.col("__b") == b), w[absolute], fit_intercept).collect()
             for number, i in enumerate(absolute):
                 own = [r for r in sums if r["fit"] == number]
-                n = sum(r["rows"] for r in own)
-                steps[i] = sum(r["absolute"] for r in own) / n, np.sum([r["signed"] for r in own], axis=0) / n
+                if n := sum(r["rows"] for r in own):
+                    steps[i] = sum(r["absolute"] for r in own) / n, np.sum([r["signed"] for r in own], axis=0) / n
         for i, c in enumerate(configs):
             loss_value, gradient = steps[i]
             pen_value, pen_grad = penalty_terms(w[i], c.penalty)
             w[i] = w[i] - step * (gradient + penalty_weight * np.asarray(pen_grad))
             w[i][np.abs(w[i]) < zero_below] = 0.0
-            out.append((i, t, b, float(loss_value), float(penalty_weight * pen_value), w[i].tolist()))
+            out.append((i, t, b, None if loss_value is None else float(loss_value), float(penalty_weight * pen_value), w[i].tolist()))
     return df.sparkSession.createDataFrame(out, HISTORY_SCHEMA)
 
 

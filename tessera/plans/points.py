@@ -315,7 +315,7 @@ def points_train_save_score(spark: SparkSession, folder: str) -> DataFrame:
     base = fresh_folder(spark, "points_train_save_score")
     model.write().save(f"{base}/model")
     scorer = spark.newSession()
-    loaded = LinearRegressionGDModel.load(f"{base}/model")
+    loaded = LinearRegressionGDModel.read().session(scorer).load(f"{base}/model")
     fresh = scorer.read.parquet(f"{folder.rstrip('/')}/points.parquet")
     scored = loaded.transform(fresh.filter(F.col("features").isNotNull() & (F.size("features") >= FEATURES)))
     scored.select("point_id", "prediction").write.parquet(f"{base}/predictions")
@@ -340,8 +340,8 @@ def regression_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     model.write().save(f"{base}/model")
     PipelineModel(stages=[model]).write().save(f"{base}/pipeline")
     other = spark.newSession()
-    loaded = LinearRegressionGDModel.load(f"{base}/model")
-    staged = PipelineModel.load(f"{base}/pipeline")
+    loaded = LinearRegressionGDModel.read().session(other).load(f"{base}/model")
+    staged = PipelineModel.read().session(other).load(f"{base}/pipeline")
     if loaded.uid != model.uid or loaded.coefficients != model.coefficients:
         raise RuntimeError("loaded model differs from the saved one")
     fresh = other.read.parquet(f"{folder.rstrip('/')}/points.parquet")

@@ -1,3 +1,7 @@
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -5,6 +9,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import tessera
 from tessera.operators.estimator import LinearRegressionGD, LinearRegressionGDModel
 
 TRUE_W = [0.3, 1.2, -0.5]
@@ -102,3 +107,34 @@ def test_unknown_loss_and_closed_form_for_mae_fail(spark):
         LinearRegressionGD(loss="huber").fit(df)
     with pytest.raises(ValueError, match="mse"):
         LinearRegressionGD(solver="normal", loss="mae").fit(df)
+
+
+SCORING_PROGRAM = """
+import sys
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+from tessera.operators.estimator import LinearRegressionGDModel
+
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+folder = sys.argv[1]
+table = spark.read.parquet(f"{folder}/table")
+for name, kind in (("model", LinearRegressionGDModel), ("pipeline", PipelineModel)):
+    scored = kind.load(f"{folder}/{name}").transform(table)
+    scored.select("id", "prediction").coalesce(1).write.parquet(f"{folder}/{name}_scores")
+"""
+
+
+def test_saved_models_score_identically_in_a_new_process(spark, scratch):
+    rows = [(i, [i % 7 / 3, i % 5 / 7, i % 3 / 11, i % 7 - i % 5 + 0.1]) for i in range(100)] + [(100, None)]
+    table = spark.createDataFrame(rows, "id int, features array<double>")
+    model = LinearRegressionGD(vectorSize=4).fit(table)
+    table.write.parquet(f"{scratch}/table")
+    model.write().save(f"{scratch}/model")
+    PipelineModel(stages=[model]).write().save(f"{scratch}/pipeline")
+    package = os.path.dirname(os.path.dirname(tessera.__file__))
+    paths = os.pathsep.join([package, os.environ.get("PYTHONPATH", "")])
+    own_jvm = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY")}
+    subprocess.run([sys.executable, "-c", SCORING_PROGRAM, scratch], env=own_jvm | {"PYTHONPATH": paths}, check=True, timeout=300)
+    want = sorted(map(tuple, model.transform(table).select("id", "prediction").collect()))
+    for name in ("model", "pipeline"):
+        assert sorted(map(tuple, spark.read.parquet(f"{scratch}/{name}_scores").collect())) == want

@@ -15,6 +15,23 @@ def test_numeric_filter_keeps_numbers_only(spark):
     assert got == [None, None, None, 12.0, 1000.0, None, None, None, None, 85.5, 7.0, 0.0]
 
 
+def test_line_breaks_around_a_number_are_no_blanks(spark):
+    texts = ["12\n", "\n12", "12\r", "\r12", "nan\n", "\nnan", "12"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r["v"] for r in df.select(parse_number("t").alias("v")).collect()] == [None] * 6 + [12.0]
+
+
+def test_short_first_line_affects_only_itself(spark, scratch):
+    lines = ["just a title", 'a,b,"c, d",e', "1,2", "f,g,h,i,j,k"]
+    path = f"{scratch}/ragged"
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)
+    for multi_line in (True, False):
+        read = lambda index: [r["field"] for r in csv_column_scan(spark, path, index, multi_line=multi_line).collect()]
+        assert read(3) == [None, "e", None, "i"]
+        assert read(0) == ["just a title", "a", "1", "f"]
+        assert read(9) == [None] * 4
+
+
 def test_special_values_parse_and_classify(spark):
     texts = ["nan", "NaN", "-Infinity", "inf", "+INF", "nanx", None, "   "]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

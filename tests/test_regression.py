@@ -335,3 +335,14 @@ def test_centred_fit_keeps_its_digits(spark):
     constant = df.withColumn("x", F.array(F.get("x", F.lit(0)), F.lit(0.1)))
     with pytest.raises(ValueError, match="not unique"):
         R.fit_centred(constant, "x", "y", 2)
+
+
+@pytest.mark.parametrize("loss", ["mse", "mae"])
+def test_batch_without_usable_rows_moves_weights_by_the_penalty_only(spark, loss):
+    """The second of three batches has no complete row."""
+    rows = [(i, [1.0, None if 4 <= i < 8 else float(i)], float(i)) for i in range(12)]
+    df = spark.createDataFrame(rows, "id long, x array<double>, y double")
+    history = R.training_history(df, "id", "x", "y", 2, loss, "l2", step=0.01, max_iter=4, batch_size=4)
+    steps = sorted(history.collect(), key=lambda r: r["iteration"])
+    assert [r["loss_value"] is None for r in steps] == [False, True, False, False]
+    assert steps[1]["weights"] == pytest.approx([w * (1 - 0.02) for w in steps[0]["weights"]])
