@@ -103,7 +103,7 @@ def drop_repeated_passages(
     stays in the first document, at the first place, where it occurs. A text of
     which all is deleted is empty. Null texts stay null. Rows without a key come
     first. Repeated rows count as one document and are changed alike. Other
-    columns are passed on.
+    columns are passed on, but for one named ``removed_lines``, which is replaced.
     """
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
     lines = _repeated_stretches(_line_names(docs.select(key.alias("doc"), F.col(text_col).alias("text"))), passage_words)
@@ -120,13 +120,15 @@ def drop_repeated_passages(
     parts = merged.groupBy("doc").agg(F.collect_list(F.struct("first_line", "last_line")).alias("deleted_parts"))
     parts = parts.select(F.col("doc.id").alias("deleted_id"), F.col("doc.hash").alias("deleted_hash"), "deleted_parts")
 
-    joined = docs.join(parts, docs[id_col].eqNullSafe(parts["deleted_id"]) & (F.xxhash64(docs[text_col]) == parts["deleted_hash"]), "left")
+    others = [c for c in docs.columns if c != text_col]
+    rows = docs.select(F.struct(*others).alias("others"), F.col(text_col).alias("text"))  # so that no name clashes
+    joined = rows.join(parts, F.col(f"others.{id_col}").eqNullSafe(F.col("deleted_id")) & (F.xxhash64("text") == F.col("deleted_hash")), "left")
     within = lambda i: F.exists("deleted_parts", lambda part: i.between(part["first_line"], part["last_line"]))
-    stay = F.filter(F.split(text_col, "\n"), lambda line, i: ~within(i))
+    stay = F.filter(F.split("text", "\n"), lambda line, i: ~within(i))
     removed = F.aggregate("deleted_parts", F.lit(0), lambda n, part: n + part["last_line"] - part["first_line"] + 1)
-    text = F.when(F.col("deleted_parts").isNull(), F.col(text_col)).otherwise(F.array_join(stay, "\n"))
-    joined = joined.withColumn("removed_lines", F.coalesce(removed, F.lit(0))).withColumn(text_col, text)
-    return joined.select(*docs.columns, "removed_lines")
+    text = F.when(F.col("deleted_parts").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n"))
+    kept = [text.alias(c) if c == text_col else F.col(f"others.{c}") for c in docs.columns if c != "removed_lines"]
+    return joined.select(*kept, F.coalesce(removed, F.lit(0)).alias("removed_lines"))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

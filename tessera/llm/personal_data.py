@@ -187,9 +187,10 @@ def estimate_reliabilities(votes: DataFrame, rounds: int = EM_ROUNDS) -> Column:
     chance = 1 / (1 + F.exp(-sum(F.col(name) for name in LABELERS).cast("double")))
     groups = [(name, vote) for name in LABELERS for vote in (-1, 0, 1)] + [("kind", kind) for kind in KINDS]
     for _ in range(rounds):
-        n, real = F.col("n"), F.col("n") * chance
+        n, real = F.col("n"), F.col("real")
         in_group = lambda value, name, group: F.sum(F.when(F.col(name) == group, value).otherwise(0.0))
-        counts = votes.agg(F.sum(real), F.sum(n - real), *(in_group(x, *g) for g in groups for x in (real, n - real))).first()
+        weighed = votes.withColumn("real", n * chance)
+        counts = weighed.agg(F.sum(real), F.sum(n - real), *(in_group(x, *g) for g in groups for x in (real, n - real))).first()
         all_real, all_other, *counts = (c or 0.0 for c in counts)
         log_odds = F.lit(0.0)
         for (name, group), yes, no in zip(groups, counts[::2], counts[1::2], strict=True):

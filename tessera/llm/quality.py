@@ -185,4 +185,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_documents(read_table(spark, folder, "documents"), report)
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept", "rejected_by")
+    return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")

@@ -17,6 +17,8 @@ from tessera.sources.storage import materialize
 QUOTE_MARKS = r"^(?:[ \t]*>)+[ \t]?"
 #: Ends of a line that introduces a quotation: "... wrote:" in four languages.
 ATTRIBUTION = r"(?i)(wrote|schrieb|écrit|escribió)\s*:\s*$"
+#: Stands for a null turn, before all others.
+_NO_TURN = -(1 << 62)
 
 
 def _lines(messages: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def thread_messages(
     all others; messages without a ``conv_id`` form one chat. Repeated rows count
     once; other columns are ignored; an empty table gives no rows.
     """
-    place = F.struct(F.coalesce(F.col(order_col).cast("long"), F.lit(-1)).alias("turn"), F.xxhash64(role_col, text_col).alias("hash"))
+    place = F.struct(F.coalesce(F.col(order_col).cast("long"), F.lit(_NO_TURN)).alias("turn"), F.xxhash64(role_col, text_col).alias("hash"))
     text = F.coalesce(text_col, F.lit(""))
     # within a struct, a null equals a null in joins
     chat = F.struct(F.col(chat_col).alias("id"))
@@ -93,7 +95,7 @@ def thread_messages(
 
     own = lines.filter("level = 0").groupBy("chat", "message").agg(_joined("\n").alias("text"))
     rows = linked.join(depths, ["chat", "message"]).join(own, ["chat", "message"], "left")
-    turn = lambda c: F.when(F.col(c)["turn"] >= 0, F.col(c)["turn"])
+    turn = lambda c: F.when(F.col(c)["turn"] != _NO_TURN, F.col(c)["turn"])
     return rows.select(
         F.col("chat")["id"].alias("conv_id"),
         turn("message").alias("turn"),

@@ -3,7 +3,8 @@
 Texts are cut before single spaces. The supported tokenizer files (byte-level
 BPE and BPE with word ends) never join characters across such a cut, so the ids
 of a text are the ids of its pieces one after another, and a frequent word is
-encoded once per worker instead of once per occurrence.
+encoded once per worker instead of once per occurrence. Texts that hold the string
+of an added token, such as ``<|endoftext|>``, are left to the library as a whole.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ class _WordIds(dict):
 
     def _find(self, word: str) -> bytes:
         bare = word.rstrip(END_MARKS)
-        if bare != word and bare[-1:].isalpha():  # mostly known without its marks
+        if bare != word and bare[-1:].isalpha() and len(bare[-1].lower()) == 1:  # mostly known without its marks
             return self[bare] + self.encoder.marks(word[len(bare) :])
         if _LETTERS_ONLY(word):
             return self.encoder.letter_ids(self.before, word)
@@ -59,10 +60,13 @@ class _WordIds(dict):
 
 
 class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, no special tokens."""
+    """Encodes texts as little-endian unsigned 32-bit ids, as
+    ``Tokenizer.encode`` does without adding special tokens."""
 
     def __init__(self, tokenizer_file: str):
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer = tokenizer = Tokenizer.from_file(tokenizer_file)
+        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        self.added_token = re.compile("|".join(added) or "(?!)", re.IGNORECASE).search  # normalisation may change case
         self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self.after_space, self.at_start = _WordIds(self, " "), _WordIds(self, "")
         self.marks = functools.lru_cache(1000)(self.ids)
@@ -81,14 +85,16 @@ class TextEncoder:
         return array("I", [token.id for token in found]).tobytes()
 
     def ids(self, piece: str) -> bytes:
-        """The steps of ``Tokenizer.encode`` without the offsets it also finds.
-        Strings such as ``<|endoftext|>`` are ordinary text."""
+        """The steps of ``Tokenizer.encode`` on text without added tokens, and
+        without the offsets it also finds."""
         if self.normalizer:
             piece = self.normalizer.normalize_str(piece)
         found = [token.id for part, _ in self.splitter.pre_tokenize_str(piece) for token in self.model.tokenize(part)]
         return array("I", found).tobytes()
 
     def encode(self, text: str) -> bytes:
+        if self.added_token(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if _SPACE_AFTER_BLANK.search(text):  # runs of blanks are tokens of their own
             return b"".join(map(self.ids, _BEFORE_SPACE.split(text)))
         first, *words = text.split(" ")

@@ -8,6 +8,8 @@ when they are read, so a damaged archive fails instead of giving wrong bytes.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ def write_archive(
     id_col: str = "page_id",
     url_col: str = "url",
     payload_col: str = "html",
+    date: datetime | None = None,
 ) -> None:
     """Store one record per page below ``folder``.
 
@@ -42,8 +45,9 @@ def write_archive(
     smaller ones are responses. A null payload counts as empty and a null URL
     gives a record without target; line breaks in a URL are percent-encoded.
     Repeated rows are stored each, as records with the same id; other columns
-    are ignored.
+    are ignored. ``date`` is when the pages were archived, by default now.
     """
+    date = (date or datetime.now(timezone.utc)).astimezone(timezone.utc)
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     records = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
     records = records.withColumn("digest", F.sha2("payload", 256))
@@ -62,11 +66,12 @@ def write_archive(
         {
             "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
             "WARC-Record-ID": record_id(F.col("id")),
+            "WARC-Date": F.lit(date.strftime("%Y-%m-%dT%H:%M:%SZ")),
             "WARC-Target-URI": url,
             "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("sha1")),
             "WARC-Refers-To": F.when(revisits, record_id(F.col("original"))),
             "WARC-Profile": F.when(revisits, PROFILE),
-            "Content-Length": F.col("size"),
+            "Content-Length": F.when(revisits, 0).otherwise(F.col("size")),  # a revisit's own block is empty
         }
     )
     heads.select(header.alias("header"), "digest").write.option("compression", "zstd").parquet(f"{folder}/headers")

@@ -1,6 +1,7 @@
 """Web pages and quoting messages."""
 
 import hashlib
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -25,6 +26,22 @@ def test_blocks_of_careless_markup():
     assert page_blocks("") == []
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<p>a <video src=x> b</p><p>c</p>", ["a", "c"]),
+        ("<p>a <video>old<div>x</div></video> b</p>", ["a b"]),
+        ("<p>a <svg><path></p><p>b <svg></svg> c</p>", ["a", "b c"]),
+        ("<audio>x<p>a</p>", ["x", "a"]),
+        ("<p>a</p><script>b<p>c</p>", ["a"]),
+        ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds</p>", ["so x=2 holds"]),
+        ("<p>&<b>amp;</b> &amp;lt; &l<i>t;</i></p>", ["&amp; &lt; &lt;"]),
+    ],
+)
+def test_unclosed_elements_and_split_references(page, texts):
+    assert [block.text for block in page_blocks(page)] == texts
+
+
 def test_labeller_on_unseen_layouts(labeller):
     maker, right = PageMaker(77), []
     for _ in range(150):
@@ -58,7 +75,22 @@ def test_archive_round_trip(spark):
         assert bytes(row["payload"]) == payloads[page]
         assert row["payload_digest"] == hashlib.sha1(payloads[page]).hexdigest()
         assert (row["type"], row["to"]) == (("revisit", "<urn:page:6>") if page in (1, 2) else ("response", None))
-        assert f"Content-Length: {len(payloads[page])}\r\n\r\n" in row["header"]
+        stored = b"" if row["type"] == "revisit" else bytes(row["payload"])
+        fields, block = parse_record(row["header"].encode() + stored + b"\r\n\r\n")
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= fields.keys()
+        assert datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ")
+        assert block == stored
+
+
+def parse_record(record):
+    """The fields and the block of one archive record, read as the format says."""
+    head, rest = record.split(b"\r\n\r\n", 1)
+    version, *lines = head.decode().split("\r\n")
+    assert version == "WARC/1.1"
+    fields = dict(line.split(": ", 1) for line in lines)
+    length = int(fields["Content-Length"])
+    assert rest[length:] == b"\r\n\r\n"
+    return fields, rest[:length]
 
 
 def test_damaged_payload_is_noticed(spark):
@@ -141,3 +173,9 @@ def test_replies_follow_quotations(spark):
         ],
         key=str,
     )
+
+
+def test_negative_turns_are_kept(spark):
+    mail = [(1, -3, "ann", "Made up?"), (1, -1, "bob", "> Made up?\nYes."), (1, None, "cat", "First.")]
+    rows = quotes.thread_messages(spark.createDataFrame(mail, MAIL)).collect()
+    assert {(r["role"], r["turn"], r["reply_to"], r["thread"]) for r in rows} == {("ann", -3, None, -3), ("bob", -1, -3, -3), ("cat", None, None, None)}

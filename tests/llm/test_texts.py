@@ -1,5 +1,6 @@
 """Documents in, documents out: packing, token files, quality, passages, duplicates, leaks, languages."""
 
+import itertools
 import os
 import random
 import zlib
@@ -37,8 +38,10 @@ def made_words(seed, n):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_give_the_tokenizers_ids(name):
     whole = Tokenizer.from_file(tokenizer_file(name))
-    whole.encode_special_tokens = True
-    texts = [t or "" for _, t, _ in ODD] + ["a\n b \n\tc", "x  y", "'s it's 've", "a. \nb", "é ́ x", "a\r\nb", "1,234.5% a1.", "a   b　 c", "it's.\n's"]
+    rng = random.Random(4)
+    pieces = [*"aZ1.,!? \n\t'éİßΣ日😀", "İ!?", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|", "the ", "word", "\u0301", "'s"]
+    random_texts = ["".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(60_000)]
+    texts = [t or "" for _, t, _ in ODD] + random_texts + ["a\n b \n\tc", "x  y", "'s it's 've", "a. \nb", "é ́ x", "a\r\nb", "1,234.5% a1.", "a   b　 c", "it's.\n's"]
     for text in texts:
         ids = np.frombuffer(text_encoder(tokenizer_file(name)).encode(text), "<u4").tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids, text
@@ -91,24 +94,30 @@ def test_token_files_keep_order_and_ids(spark, odd):
 
 def test_quality_counts(spark, odd):
     rng = random.Random(3)
-    texts = [(i, "".join(rng.choices(["a", "bb ", "é\t", "\n", "# ", "C"], k=rng.randint(0, 300))), "x") for i in range(60)]
+    texts = [(i, "".join(rng.choices(["a", "bb ", "é\t", "\n", "# ", "C"], k=rng.randint(0, 300))), "x") for i in range(100, 160)]
     docs = spark.createDataFrame(texts, DOCS).unionByName(odd)
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     for row in quality.judge_documents(docs, report).collect():
-        text = dict((i, t) for i, t, _ in ODD + texts)[row["doc_id"]] if row["doc_id"] not in (1, 2, 3, 4, 6) else None
-        if text is None:
-            continue
+        text = dict((i, t or "") for i, t, _ in ODD + texts)[row["doc_id"]]
         words = [w.decode() for w in text.encode().split()]
         windows = Counter(zip(words, words[1:], words[2:], strict=False))
         repeated = {i + k for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1 for k in range(3)}
         lines = [line for line in text.split("\n") if line.encode().split()]
-        assert tuple(row[c] for c in report) == (len(words), sum(map(len, words)), text.count("#"), len(lines) - len(set(lines)), len(repeated))
+        assert tuple(row[c] for c in report) == (len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated))
         assert row["kept"] == all(rule.passes(quality.TextStatistics(text)) for rule in quality.RULES)
     kept = quality.keep_documents(docs)
     assert kept.columns == docs.columns
     assert kept.count() == quality.judge_documents(docs).filter("kept").count()
 
 
+def test_cascade_runs_rules_by_rejections_per_cost(spark):
+    """A slow rule comes last, one that rejects nothing never before one that does."""
+    slow = lambda t: sum(range(20_000)) > 0 and t.n_words % 2 == 0
+    rules = [quality.Rule("slow", slow), quality.Rule("idle", lambda t: True), quality.Rule("quick", lambda t: t.n_words % 2 == 0)]
+    docs = spark.createDataFrame([(i, "a " * i, "x") for i in range(200)], DOCS)
+    assert [rule.name for rule in quality.cascade(docs, rules)] == ["quick", "slow", "idle"]
+
+
 def passages_by_hand(docs, least):
     """Delete every line of any run of lines that has enough words and an earlier copy."""
     lines = [(d, n, line) for d, text in sorted(docs) for n, line in enumerate(text.split("\n"))]
@@ -134,6 +143,15 @@ def test_later_copies_of_passages_are_deleted(spark):
         assert {r["doc_id"]: r["text"] for r in changed.collect()} == passages_by_hand(docs, least)
 
 
+def test_passages_of_tables_with_clashing_names(spark):
+    line = "made up words " * 20
+    names = ["doc_id", "text", "removed_lines", "deleted_parts", "id", "hash", "doc", "other"]
+    docs = spark.createDataFrame([(i, line, *"abcdef") for i in (1, 2)], names)
+    changed = line_dedup.drop_repeated_passages(docs)
+    assert changed.columns == ["doc_id", "text", "deleted_parts", "id", "hash", "doc", "other", "removed_lines"]
+    assert sorted(map(tuple, changed.collect())) == [(1, line, *"bcdef", 0), (2, "", *"bcdef", 1)]
+
+
 def test_passages_of_odd_rows(odd):
     rows = line_dedup.drop_repeated_passages(odd).collect()
     assert sorted((r["doc_id"], r["text"] or "") for r in rows) == sorted((i, t or "") for i, t, _ in ODD)
@@ -198,6 +216,58 @@ def test_leaks_survive_replaced_words(spark, odd):
     assert sorted(r["doc_id"] for r in clean.collect()) == sorted([100, *range(300, 308), *(i for i, _, _ in ODD)])
 
 
+def plain_leaks(text, item):
+    """Every way to lay the item beside the text, word by word."""
+    words, own = (["".join(filter(str.isalnum, w.lower())) for w in t.split()] for t in (text, item))
+    stretch = min(13, len(own))
+    for start in range(-len(own) + 1, len(words)):
+        equal = [0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(own)]
+        most = max(sum(equal[i : i + stretch]) for i in range(len(own) - stretch + 1))
+        if most >= (0.8 if len(own) >= 8 else 1) * stretch:
+            return True
+    return False
+
+
+def test_leaks_equal_a_comparison_of_all_words(spark):
+    """Items of any length, with replaced words, cut and at the texts' edges."""
+    rng = random.Random(9)
+    items = [(n, " ".join(made_words(n, n))) for n in (1, 2, 4, 5, 7, 8, 9, 10, 11, 12, 13, 14, 20, 40)]
+    texts = []
+    for _, item in items:
+        for _ in range(25):
+            words = item.split()
+            for at in rng.sample(range(len(words)), min(len(words), rng.choice([0, 1, 2, 3, 4]))):
+                words[at] = "other"
+            words = words[rng.choice([0, 0, 1, 5]) : rng.choice([None, None, -1, -4])]
+            around = [made_words(rng.random(), rng.choice([0, 3, 30])) for _ in range(2)]
+            texts.append(" ".join([*around[0], *words, *around[1]]))
+    table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS).repartition(3)
+    benchmark = spark.createDataFrame(items, "item_id long, text string").repartition(2)
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(table, benchmark).collect()}
+    assert found == {(i, n) for i, text in enumerate(texts) for n, item in items if plain_leaks(text, item)}
+    stays = {r["doc_id"] for r in decontamination.drop_leaks(table, benchmark).collect()}
+    assert stays == set(range(len(texts))) - {i for i, _ in found}
+
+
+@pytest.mark.parametrize("words", range(8, 14))
+def test_masks_hit_every_leak(words):
+    replaceable = int(words * (1 - decontamination.LEAK_SHARE) + 1e-9)
+    for replaced in itertools.combinations(range(words), replaceable):
+        starts = [(i, mask) for mask in decontamination.MASKS for i in range(words - mask[-1])]
+        assert any(all(i + at not in replaced for at in mask) for i, mask in starts), replaced
+
+
+def test_leaks_in_scripts_without_spaces_and_repeated_rows(spark):
+    item = "東京の天気は明日も晴れるでしょう"
+    docs = spark.createDataFrame([(1, f"前文。{item}と言った", "x")] * 2 + [(2, "東京の朝", "x"), (None, item, "x"), (3, None, "x")], DOCS)
+    benchmark = spark.createDataFrame([(7, item), (7, item), (8, None), (9, "")], "item_id long, text string")
+    found = Counter((r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect())
+    assert found == {(1, 7): 4, (None, 7): 2}
+    assert sorted(r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()) == [2, 3]
+    assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
+    assert decontamination.drop_leaks(docs, benchmark.limit(0)).count() == 5
+
+
 def test_languages_of_unseen_texts(spark):
     sounds = {"aa": "ka to mi ru no", "ab": "ka to mi ru ne", "ba": "schl ung icht ein", "bb": "schl ung icht een"}
     rng = random.Random(6)
