@@ -7,9 +7,10 @@ found ``k`` places after a shingle. Signatures are cut into bands, and documents
 that agree in a band are candidates. Links are confirmed on the full sets.
 
 Work stays bounded for groups of any size. Equal sets are one class with one
-representative. The members of a candidate cluster are first compared with its
-smallest member only. Those it doesn't link, and only those, are compared with
-the rest of the cluster, block by block.
+representative. Documents that share a band are compared with the smallest of
+them first. Only bands whose documents are then still in several components are
+compared further, block by block. Components are built from confirmed links alone,
+so that chance matches never join unrelated documents into large clusters.
 """
 
 from __future__ import annotations
@@ -90,24 +91,16 @@ def _similar(common: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int)
     return 100 * common >= SIMILAR_PERCENT * (a + b - common)
 
 
-def _compare_with_centre(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+def _compare_pairs(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     last, b = None, np.zeros(0, np.uint64)
     for batch in batches:
-        sizes, linked = [], []
-        for cluster, own, centre in zip(*batch.columns[1:], strict=True):
-            if cluster != last:  # members of a cluster mostly follow one another
-                last, b = cluster, shingle_set(centre.as_py(), shingle_words)
-            a = shingle_set(own.as_py(), shingle_words)
-            sizes.append(len(a))
+        linked = []
+        for first, text, first_text in zip(*batch.columns[1:], strict=True):
+            if first != last:  # pairs with the same first document mostly follow one another
+                last, b = first, shingle_set(first_text.as_py(), shingle_words)
+            a = shingle_set(text.as_py(), shingle_words)
             linked.append(bool(_similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))))
-        yield pa.record_batch(
-            {
-                "doc_id": batch.column(0),
-                "cluster": batch.column(1),
-                "size": pa.array(sizes, pa.int64()),
-                "linked": pa.array(linked, pa.bool_()),
-            }
-        )
+        yield pa.record_batch({"a": batch.column(0), "b": batch.column(1)}).filter(pa.array(linked, pa.bool_()))
 
 
 def _link_blocks(block: pa.Table, shingle_words: int) -> pa.Table:
@@ -144,23 +137,61 @@ def _link_blocks(block: pa.Table, shingle_words: int) -> pa.Table:
 
 
 def _links_of_open(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Links of the documents that their cluster's centre doesn't link.
+    """Links between the documents of a band that lie in different components.
 
-    Per cluster, the open documents and the linked ones are dealt into blocks
-    of about equal size; every block of open documents meets every block."""
+    ``members`` has ``band``, ``doc_id``, ``size`` and whether the document is one
+    of the ``main`` component of its band. The others are dealt into blocks of about
+    equal size, as is the main component; every block of others meets every block."""
     blocks = lambda which: F.ceil(F.coalesce(F.sum(F.when(which, F.col("size"))), F.lit(0)) / BLOCK_SHINGLES)
-    parts = members.groupBy("cluster").agg(blocks(F.col("linked")).alias("n_linked"), blocks(~F.col("linked")).alias("n_open"))
-    dealt = members.join(parts.filter("n_open > 0"), "cluster")
-    own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("linked"), F.col("n_linked")).otherwise(F.col("n_open")))
+    parts = members.groupBy("band").agg(blocks(F.col("main")).alias("n_main"), blocks(~F.col("main")).alias("n_open"))
+    dealt = members.join(parts, "band")
+    own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("main"), F.col("n_main")).otherwise(F.col("n_open")))
     # an open document searches every block, and waits in its own for the other open blocks
-    meetings = """if(linked,
+    meetings = """if(main,
         transform(sequence(0L, n_open - 1), o -> struct(o as open_block, n_open + own as block, false as searching, true as target)),
         concat(
-            transform(sequence(0L, n_open + n_linked - 1), b -> struct(own as open_block, b as block, true as searching, b = own as target)),
+            transform(sequence(0L, n_open + n_main - 1), b -> struct(own as open_block, b as block, true as searching, b = own as target)),
             transform(filter(sequence(0L, n_open - 1), o -> o != own), o -> struct(o as open_block, own as block, false as searching, true as target))))"""
-    dealt = dealt.withColumn("own", own).select("doc_id", "cluster", F.expr(meetings).alias("meetings"))
-    meeting = dealt.join(texts.select("doc_id", "text"), "doc_id").select("doc_id", "cluster", "text", F.inline("meetings"))
-    return meeting.groupBy("cluster", "open_block", "block").applyInArrow(lambda block: _link_blocks(block, shingle_words), "a long, b long")
+    dealt = dealt.withColumn("own", own).select("doc_id", "band", F.expr(meetings).alias("meetings"))
+    meeting = dealt.join(texts, "doc_id").select("doc_id", "band", "text", F.inline("meetings"))
+    return meeting.groupBy("band", "open_block", "block").applyInArrow(lambda block: _link_blocks(block, shingle_words), "a long, b long")
+
+
+def _links(buckets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Confirmed links that connect all linked documents that share a band.
+    ``buckets`` has ``band``, ``first`` (the smallest document of the band),
+    ``doc_id`` and ``size``."""
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        others = texts.select(F.col("doc_id").alias("first"), F.col("text").alias("first_text"))
+        both = pairs.join(texts, "doc_id").join(others, "first").select("doc_id", "first", "text", "first_text")
+        return materialize(both.mapInArrow(lambda b: _compare_pairs(b, shingle_words), "a long, b long"))
+
+    def with_components(links: DataFrame) -> DataFrame:
+        found = connected_components(links)
+        return buckets.join(found, buckets["doc_id"] == found["node"], "left").drop("node").withColumn("component", F.coalesce("component", "doc_id"))
+
+    smallest = buckets.groupBy("doc_id").agg(F.min("first").alias("first")).filter("first < doc_id")
+    links = confirmed(smallest)
+
+    # a band whose documents lie in several components: compare those with its first document
+    placed = materialize(with_components(links))
+    leading = placed.filter("doc_id = first").select("band", F.col("component").alias("leading"))
+    apart = placed.join(leading, "band").filter("component != leading").select("doc_id", "first").distinct()
+    links = materialize(links.unionByName(confirmed(apart.join(smallest, ["doc_id", "first"], "left_anti"))))
+
+    # what is left to compare are the others among themselves; bands with equal documents count once
+    placed = materialize(with_components(links))
+    rest = placed.filter("doc_id > first").groupBy("band").agg(
+        F.min("component").alias("least"),
+        F.max("component").alias("most"),
+        F.mode("component", True).alias("largest"),
+        F.struct(F.count("doc_id"), F.min("doc_id"), F.max("doc_id"), F.sum(F.xxhash64("doc_id").cast("decimal(38)"))).alias("documents"),
+    )
+    rest = rest.filter("least < most").groupBy("documents").agg(F.min_by("band", "band").alias("band"), F.min_by("largest", "band").alias("largest"))
+    members = placed.filter("doc_id > first").join(rest.select("band", "largest"), "band")
+    members = materialize(members.select("band", "doc_id", "size", (F.col("component") == F.col("largest")).alias("main")))
+    return links.unionByName(_links_of_open(members, texts, shingle_words))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,23 +215,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_
     bands = F.when(F.col("doc_id") == F.col("class_id"), F.col("bands")).alias("bands")  # one member stands for the class
     classed = materialize(sketches.join(classes, "digest", "left").select("doc_id", "n_shingles", class_id.alias("class_id"), bands))
 
-    buckets = classed.select("doc_id", F.explode("bands").alias("band"))
+    buckets = classed.select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    candidates = buckets.join(shared.select("band", "first"), "band").select("doc_id", "first")
-    clusters = connected_components(candidates)
+    buckets = materialize(buckets.join(shared.select("band", "first"), "band"))
 
-    in_clusters = texts.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
     # texts are stored and shuffled rather than their sets, which are larger and can't be compressed
     folder = fresh_folder(docs.sparkSession, "near_dedup")
-    in_clusters.select("doc_id", "cluster", "text").dropDuplicates(["doc_id"]).write.option("compression", "zstd").parquet(folder)
-    members = docs.sparkSession.read.schema("doc_id long, cluster long, text string").parquet(folder)
-    centres = members.filter("doc_id = cluster").select("cluster", F.col("text").alias("centre"))
-    beside = members.join(centres, "cluster").select("doc_id", "cluster", "text", "centre")
-    compared = beside.mapInArrow(lambda b: _compare_with_centre(b, shingle_words), "doc_id long, cluster long, size long, linked boolean")
-    compared = materialize(compared)
-    found = _links_of_open(compared, members, shingle_words)
-    links = compared.filter("linked").select(F.col("doc_id").alias("a"), F.col("cluster").alias("b")).unionByName(found)
-    components = connected_components(links)
+    in_bands = texts.join(buckets.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    in_bands.write.option("compression", "zstd").parquet(folder)
+    stored = docs.sparkSession.read.schema("doc_id long, text string").parquet(folder)
+    components = connected_components(_links(buckets, stored, shingle_words))
 
     joined = classed.join(components, classed["class_id"] == components["node"], "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))

@@ -170,6 +170,33 @@ def test_components(spark):
 
 
 @pytest.mark.parametrize("shingle_words", [2, 5])
+@pytest.mark.parametrize("n", [200, 800])
+def test_chance_matches_take_comparisons_in_proportion(spark, monkeypatch, n):
+    """Every document shares a band with the next one, by chance: a chain through
+    all of them, in which only the last two are alike."""
+    texts = [(i, " ".join(made_words(i, 30))) for i in range(n - 1)]
+    texts.append((n - 1, texts[-1][1] + " end"))
+    buckets = [(band, band, doc, 26) for band in range(n - 1) for doc in (band, band + 1)]
+    compared = spark.sparkContext.accumulator(0)
+    compare, compare_blocks = near_dedup._compare_pairs, near_dedup._link_blocks
+
+    def counted(batches, shingle_words):
+        for batch in batches:
+            compared.add(batch.num_rows)
+            yield from compare([batch], shingle_words)
+
+    def counted_block(block, shingle_words):
+        compared.add(len(block) ** 2)
+        return compare_blocks(block, shingle_words)
+
+    monkeypatch.setattr(near_dedup, "_compare_pairs", counted)
+    monkeypatch.setattr(near_dedup, "_link_blocks", counted_block)
+    table = spark.createDataFrame(buckets, "band long, first long, doc_id long, size long")
+    links = near_dedup._links(table, spark.createDataFrame(texts, "doc_id long, text string"), 5)
+    assert [tuple(row) for row in links.collect()] == [(n - 1, n - 2)]
+    assert n - 1 <= compared.value <= 3 * n
+
+
 @pytest.mark.parametrize("block", [near_dedup.BLOCK_SHINGLES, 400])
 def test_near_duplicates_match_all_pairs(spark, odd, shingle_words, block, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)  # small blocks: clusters are searched in parts
