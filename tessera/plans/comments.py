@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, SQLTransformer, Tokenizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import classification as C
@@ -467,6 +467,37 @@ SELECT comment_id, train_rows FROM s JOIN t USING (tokens) WHERE NOT train
 """
 
 
+def comments_label_terms(spark: SparkSession, folder: str, places: int = 50) -> DataFrame:
+    """label, place, token, positives, negatives, log_odds and z: the tokens of
+    training comments that speak most clearly for each label.
+
+    A token counts once per comment. ``log_odds`` compares the odds of finding it
+    among positive and among negative comments, and ``z`` is that in standard
+    errors, so that rare tokens need more evidence."""
+    comments = _comments(spark, folder)
+    labels = labels_of(comments)
+    train = prepare(comments).filter(F.col("side") == "train")
+    numbers = lambda value: [F.count(F.when(F.col(label) == value, 1)).alias(f"{label} {value}") for label in labels]
+    terms = train.select(F.explode(F.array_distinct("tokens")).alias("token"), *labels).filter("token != ''")
+    counted = terms.groupBy("token").agg(*numbers(1), *numbers(0))
+    totals = train.agg(*numbers(1), *numbers(0)).first()
+    value = lambda label: F.struct(
+        F.lit(label).alias("label"),
+        F.col(f"{label} 1").alias("positives"),
+        F.col(f"{label} 0").alias("negatives"),
+        F.lit(totals[f"{label} 1"]).alias("all_positives"),
+        F.lit(totals[f"{label} 0"]).alias("all_negatives"),
+    )
+    rows = counted.select("token", F.inline(F.array(*map(value, labels)))).filter("all_positives > 0 and all_negatives > 0")
+    with_token = [F.col("positives") + 0.5, F.col("negatives") + 0.5]
+    without = [F.col("all_positives") - F.col("positives") + 0.5, F.col("all_negatives") - F.col("negatives") + 0.5]
+    log_odds = F.log(with_token[0]) - F.log(without[0]) - (F.log(with_token[1]) - F.log(without[1]))
+    rows = rows.withColumn("log_odds", log_odds).withColumn("z", F.col("log_odds") / F.sqrt(sum(1 / n for n in with_token + without)))
+    order = Window.partitionBy("label").orderBy(F.desc("z"), "token")
+    ranked = rows.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= places)
+    return ranked.select("label", "place", "token", "positives", "negatives", "log_odds", "z")
+
+
 # ------------------------------------------------------- saved classifiers
 
 

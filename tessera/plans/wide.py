@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tessera.operators import regression as R
 from tessera.operators.estimator import LinearRegressionGD
+from tessera.operators.minimizers import fit_least_absolute, fit_sparse
 from tessera.sources.storage import fresh_folder
 from tessera.sources.tables import read_table
 
 STEP = 1e-3
 MAX_ITER = 300
 BATCH_SIZE = 30
+WIDE_SLOTS = 55
 
 
 def _wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,3 +187,17 @@ def wide_regression_fit_predict(spark: SparkSession, folder: str) -> DataFrame:
     )
     model = est.fit(wide)
     return model.transform(wide).select("row_id", "prediction")
+
+
+def wide_sparse_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """slot and weight: the weights that minimise squared loss plus L1 penalty,
+    exactly 0 for the features that don't matter."""
+    weights = fit_sparse(_wide(spark, folder), "features", "label", WIDE_SLOTS)
+    return spark.createDataFrame([(slot, float(w)) for slot, w in enumerate(weights, 1)], "slot int, weight double")
+
+
+def wide_least_absolute_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """rows, weights and mae of the fit with the least mean absolute error,
+    which a few wild labels don't bend."""
+    weights, mae, rows = fit_least_absolute(_wide(spark, folder), "features", "label", WIDE_SLOTS)
+    return spark.createDataFrame([(rows, weights.tolist(), mae)], "rows long, weights array<double>, mae double")
