@@ -157,6 +157,19 @@ def _links_of_open(members: DataFrame, texts: DataFrame, shingle_words: int) ->
     return meeting.groupBy("band", "open_block", "block").applyInArrow(lambda block: _link_blocks(block, shingle_words), "a long, b long")
 
 
+def _with_shared_bands(members: DataFrame) -> DataFrame:
+    """``members`` with the bands of the same ``largest`` component as one, where
+    that takes hardly more comparisons: its documents then meet the others once
+    instead of once per band."""
+    counts = [F.count(F.when(~F.col("main"), 1)).alias("others"), F.count("doc_id").alias("all")]
+    comparisons = F.col("others") * F.col("all")
+    apart = members.groupBy("largest", "band").agg(*counts).groupBy("largest").agg(F.sum(comparisons).alias("apart"))
+    together = members.select("largest", "doc_id", "main").distinct().groupBy("largest").agg(*counts).select("largest", comparisons.alias("together"))
+    shared = apart.join(together, "largest").select("largest", (F.col("together") <= 4 * F.col("apart")).alias("shared"))
+    band = F.when(F.col("shared"), F.xxhash64("largest")).otherwise(F.col("band")).alias("band")
+    return materialize(members.join(shared, "largest").select(band, "doc_id", "size", "main").distinct())
+
+
 def _links(buckets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Confirmed links that connect all linked documents that share a band.
     ``buckets`` has ``band``, ``first`` (the smallest document of the band),
@@ -167,21 +180,24 @@ def _links(buckets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
         both = pairs.join(texts, "doc_id").join(others, "first").select("doc_id", "first", "text", "first_text")
         return materialize(both.mapInArrow(lambda b: _compare_pairs(b, shingle_words), "a long, b long"))
 
-    def with_components(links: DataFrame) -> DataFrame:
-        found = connected_components(links)
-        return buckets.join(found, buckets["doc_id"] == found["node"], "left").drop("node").withColumn("component", F.coalesce("component", "doc_id"))
+    def apart_by(buckets: DataFrame, links: DataFrame) -> DataFrame:
+        """Bands whose documents the links leave in several components."""
+        found = connected_components(links).withColumnRenamed("node", "doc_id")
+        placed = buckets.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        apart = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+        return materialize(placed.join(apart.select("band"), "band"))
 
     smallest = buckets.groupBy("doc_id").agg(F.min("first").alias("first")).filter("first < doc_id")
     links = confirmed(smallest)
 
-    # a band whose documents lie in several components: compare those with its first document
-    placed = materialize(with_components(links))
+    # compare the documents of other components than the band's first document with that one
+    placed = apart_by(buckets, links)
     leading = placed.filter("doc_id = first").select("band", F.col("component").alias("leading"))
     apart = placed.join(leading, "band").filter("component != leading").select("doc_id", "first").distinct()
     links = materialize(links.unionByName(confirmed(apart.join(smallest, ["doc_id", "first"], "left_anti"))))
 
     # what is left to compare are the others among themselves; bands with equal documents count once
-    placed = materialize(with_components(links))
+    placed = apart_by(placed.drop("component"), links)
     rest = placed.filter("doc_id > first").groupBy("band").agg(
         F.min("component").alias("least"),
         F.max("component").alias("most"),
@@ -190,7 +206,8 @@ def _links(buckets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
     )
     rest = rest.filter("least < most").groupBy("documents").agg(F.min_by("band", "band").alias("band"), F.min_by("largest", "band").alias("largest"))
     members = placed.filter("doc_id > first").join(rest.select("band", "largest"), "band")
-    members = materialize(members.select("band", "doc_id", "size", (F.col("component") == F.col("largest")).alias("main")))
+    members = members.select("band", "largest", "doc_id", "size", (F.col("component") == F.col("largest")).alias("main"))
+    members = _with_shared_bands(materialize(members))
     return links.unionByName(_links_of_open(members, texts, shingle_words))
 
 
