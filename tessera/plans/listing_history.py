@@ -10,9 +10,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import is_finite, parse_number, strip_blanks
+from tessera.functions.parsing import finite_number, strip_blanks
 from tessera.plans.listings import ESTIMATE_FEATURES
-from tessera.sources.storage import fresh_folder
+from tessera.sources.storage import fresh_folder, materialize
 from tessera.sources.tables import read_table
 
 NUMBERS = ("latitude", "longitude", "price", "minimum_nights", "number_of_reviews", "reviews_per_month", "availability_365")
@@ -20,11 +20,6 @@ NUMBERS = ("latitude", "longitude", "price", "minimum_nights", "number_of_review
 SKETCH_SIZE = 1000
 
 
-def finite_number(c: str) -> Column:
-    """The number that a text reads as, NULL if it is none or not finite."""
-    return F.when(is_finite(parse_number(c)), parse_number(c))
-
-
 def _real_date(c: str) -> Column:
     text = strip_blanks(c)
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
@@ -57,7 +52,7 @@ def listings_current(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{target}/current")
 
 
-_NUMBER_SQL = """CASE WHEN regexp_full_match(trim({0}, ' \t'), '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?[dDfF]?')
+NUMBER_SQL = """CASE WHEN regexp_full_match(trim({0}, ' \t'), '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?[dDfF]?')
     AND isfinite(CAST(regexp_replace(trim({0}, ' \t'), '[dDfF]$', '') AS DOUBLE))
     THEN CAST(regexp_replace(trim({0}, ' \t'), '[dDfF]$', '') AS DOUBLE) END AS {0}"""
 LISTINGS_CURRENT_SQL = f"""
@@ -69,9 +64,9 @@ WITH r AS (
   FROM listings
 ),
 n AS (SELECT listing_id, count(DISTINCT scraped_at) AS scrapes FROM listings GROUP BY listing_id)
-SELECT listing_id, host_id, trim(area, ' ') AS area, district, room_type, {', '.join(map(_NUMBER_SQL.format, NUMBERS[:5]))},
+SELECT listing_id, host_id, trim(area, ' ') AS area, district, room_type, {', '.join(map(NUMBER_SQL.format, NUMBERS[:5]))},
   CASE WHEN regexp_full_match(trim(last_review, ' \t'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(trim(last_review, ' \t') AS DATE) END AS last_review,
-  {', '.join(map(_NUMBER_SQL.format, NUMBERS[5:]))}, scraped_at, scrapes
+  {', '.join(map(NUMBER_SQL.format, NUMBERS[5:]))}, scraped_at, scrapes
 FROM r JOIN n USING (listing_id) WHERE place = 1
 """
 
@@ -154,3 +149,41 @@ def price_backtest(spark: SparkSession, folder: str) -> DataFrame:
         rows.append((month, earlier.n, own.n, rmse, baseline))
         earlier = earlier + own
     return spark.createDataFrame(rows, "month date, trained long, tested long, rmse double, baseline_rmse double")
+
+
+FACTORS = ("district", "room_type", "month")
+
+
+def price_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """factor, value, rows, effect: what each district, room type and month of
+    scraping adds to the mean price while the other two are held equal.
+
+    Least squares over all rows whose price reads as a finite number; a factor's
+    effects add up to zero over the rows. Fails where the rows don't tell the
+    effects apart, for example if each district was scraped in a month of its own.
+    The driver solves for one number per value from the counts of pairs of values."""
+    month = F.date_format("scraped_at", "yyyy-MM").alias("month")
+    prices = read_table(spark, folder, "listings").select("district", "room_type", month, finite_number("price").alias("price"))
+    cells = materialize(prices.filter("price is not null").groupBy(*FACTORS).agg(F.count("price").alias("n"), F.sum("price").alias("total")))
+    values = F.array(*(F.struct(F.lit(f).alias("factor"), F.col(f).alias("value")) for f in FACTORS))
+    one = cells.select(F.explode(values).alias("a"), values.alias("all"), "n", "total")
+    levels = one.groupBy("a").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).orderBy("a").collect()
+    pairs = one.select("a", F.explode("all").alias("b"), "n").groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+    place = {tuple(level["a"]): i for i, level in enumerate(levels)}
+    together = np.zeros((len(levels), len(levels)))
+    for pair in pairs.toLocalIterator():
+        together[place[tuple(pair["a"])], place[tuple(pair["b"])]] = pair["n"]
+    n = np.array([level["n"] for level in levels], float)
+    total = np.array([level["total"] for level in levels], float)
+    root = np.sqrt(n)
+    of_factor = np.array([[level["a"]["factor"] == f for level in levels] for f in FACTORS], float).reshape(len(FACTORS), -1)
+    rows = of_factor[0] @ n
+    # scaled by the root of the rows, with one more equation per factor: its effects add up to zero
+    left = np.vstack([together / np.outer(root, root), of_factor * root / np.sqrt(max(rows, 1))])
+    right = np.append((total - n * (of_factor[0] @ total / max(rows, 1))) / root, np.zeros(len(FACTORS)))
+    if levels and np.linalg.matrix_rank(left, tol=1e-10) < len(levels):
+        raise ValueError("the effects of district, room type and month can't be told apart in these rows")
+    effects = np.linalg.lstsq(left, right, rcond=None)[0] / root if levels else []
+    result = [(*level["a"], level["n"], float(effect)) for level, effect in zip(levels, effects, strict=True)]
+    return spark.createDataFrame(result, "factor string, value string, rows long, effect double")

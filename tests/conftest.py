@@ -43,7 +43,7 @@ def scratch():
     return tempfile.mkdtemp(prefix="tessera-scratch-")
 
 
-TABLES = ("listings", "price_partials", "comments", "points", "wide_points", "weight_sets")
+TABLES = ("listings", "price_partials", "comments", "comment_posts", "points", "wide_points", "weight_sets")
 
 
 def duck(folder):
