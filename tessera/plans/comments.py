@@ -21,11 +21,12 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, SQLTransformer, Tokenizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import classification as C
 from tessera.operators import text as X
+from tessera.operators.decisions import best_cutoffs, compare_auc
 from tessera.operators.word_vectors import average_word_vectors, fit_word_vectors
 from tessera.sources.storage import fresh_folder, materialize
 from tessera.sources.tables import fit_partitions, read_table, spread
@@ -341,6 +342,11 @@ def featurizer_comparison_from_csv(spark: SparkSession, csv_path: str) -> DataFr
     return featurizer_comparison(spark, comments)
 
 
+def _validates() -> Column:
+    """Whether a training comment is held out: a quarter, by a hash of the id."""
+    return F.conv(F.substring(F.md5(ID), 9, 8), 16, 10).cast("long") % 100 >= 75
+
+
 def comments_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     """label, num_features, strength, validation_auc, chosen, test_auc.
 
@@ -351,8 +357,7 @@ def comments_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     comments = _comments(spark, folder)
     labels = labels_of(comments)
     cached = [_persist(prepare(comments).select(ID, "side", "tokens", *labels))]
-    validates = F.conv(F.substring(F.md5(ID), 9, 8), 16, 10).cast("long") % 100 >= 75
-    inner = cached[0].filter(F.col("side") == "train").withColumn("side", F.when(validates, "test").otherwise("train"))
+    inner = cached[0].filter(F.col("side") == "train").withColumn("side", F.when(_validates(), "test").otherwise("train"))
     by = ["label", "num_features", "strength"]
 
     def aucs(scores: Sequence[DataFrame]) -> dict[tuple, float | None]:
@@ -381,6 +386,50 @@ def comments_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def comments_decision_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """label, cutoff, validation_f1, positives, negatives, flagged, hits,
+    precision, recall: the score from which a comment is flagged, and how well that
+    does on test comments.
+
+    The cut-off gives the best F1 on training comments held out from the fit. Both
+    are NULL, and nothing is flagged, without held-out positives or a model."""
+    comments = _comments(spark, folder)
+    labels = labels_of(comments)
+    cached = [_persist(prepare(comments).select(ID, "side", "tokens", *labels))]
+    fitted = (F.col("side") == "train") & ~_validates()
+    parts = cached[0].withColumn("side", F.when(fitted, "train").otherwise("test"))
+    scores = _test_scores([({}, _tfidf_features(parts, labels, SCORING_WIDTH, cached))], labels)
+    scores = X.hash_split(_materialize(spark, scores, "comments_decision_scores", cached), ID)
+
+    cutoffs = best_cutoffs(scores.filter(F.col("side") == "train"), ["label"]).withColumnRenamed("f1", "validation_f1")
+    cutoffs = materialize(spark.createDataFrame([(label,) for label in labels], "label string").join(cutoffs, "label", "left"))
+    flagged = F.col("score") >= F.col("cutoff")
+    tested = scores.filter((F.col("side") == "test") & F.col("truth").isNotNull()).join(cutoffs, "label").groupBy("label").agg(
+        F.count_if(F.col("truth") == 1).alias("positives"),
+        F.count_if(F.col("truth") == 0).alias("negatives"),
+        F.count_if(flagged).alias("flagged"),
+        F.count_if(flagged & (F.col("truth") == 1)).alias("hits"),
+    )
+    counted = cutoffs.join(tested, "label", "left").fillna(0, ["positives", "negatives", "flagged", "hits"])
+    ratio = lambda of: F.col("hits") / F.nullif(of, F.lit(0))
+    return counted.withColumn("precision", ratio("flagged")).withColumn("recall", ratio("positives"))
+
+
+def comments_featurizer_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """label, positives, negatives, tfidf_auc, word2vec_auc, difference,
+    std_error, low, high: whether averaged word vectors rank test comments better
+    than TF-IDF, or whether the gap could be chance."""
+    comments = _comments(spark, folder)
+    labels = labels_of(comments)
+    cached = [_persist(prepare(comments))]
+    features = {"tfidf": _tfidf_features(cached[0], labels, SCORING_WIDTH, cached), "word2vec": _w2v_features(cached[0], labels, cached)}
+    scores = _test_scores([({"scorer": name}, feats) for name, feats in features.items()], labels)
+    scores = _materialize(spark, scores.withColumnRenamed(ID, "id"), "comments_featurizer_scores", cached)
+    compared = compare_auc(scores, "tfidf", "word2vec").withColumnsRenamed({"first_auc": "tfidf_auc", "second_auc": "word2vec_auc"})
+    counted = spark.createDataFrame([(label,) for label in labels], "label string").join(compared, "label", "left")
+    return counted.fillna(0, ["positives", "negatives"])
+
+
 def comments_tfidf_logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """comment_id, label, score for test rows from width-2000 TF-IDF models."""
     comments = _comments(spark, folder)
