@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.linalg import dot, sign
 from tessera.operators.numbering import first_rows, row_positions
-from tessera.sources.storage import fresh_folder
+from tessera.sources.storage import fresh_folder, materialize
 
 # The per-task NumPy code of this module is shipped to executors by value, so
 # executors need NumPy, pandas and PyArrow but not this package.
@@ -318,7 +318,9 @@ def _grams(df: DataFrame, x: str, y: str, k: int, fit_intercept: bool, by: str)
             yield pa.record_batch({"key": [key], "sums": [total.ravel().tolist()]})
 
     totals: dict[int, np.ndarray] = {}
-    for row in _complete(df, x, y, by).mapInArrow(per_partition, "key long, sums array<double>").toLocalIterator():
+    # an iterator computes one partition after another, so it only reads what all tasks have stored
+    parts = materialize(_complete(df, x, y, by).mapInArrow(per_partition, "key long, sums array<double>"))
+    for row in parts.coalesce(1).toLocalIterator():
         totals[row["key"]] = totals.get(row["key"], 0) + np.array(row["sums"])
     p = k + fit_intercept
     squares = {key: total.reshape(p + 2, p + 2) for key, total in totals.items()}

@@ -281,6 +281,7 @@ def price_estimate(spark: SparkSession, folder: str) -> DataFrame:
     usable = lambda c: F.when(is_finite(parse_number(c)), parse_number(c))
     fields = F.array(*map(usable, ESTIMATE_FEATURES))
     rows = read_table(spark, folder, "listings").select("listing_id", usable("price").alias("price"), fields.alias("fields"))
+    rows = materialize(rows)  # texts are parsed once, not in each pass of the fit
     fit = R.fit_centred(rows, "fields", "price", len(ESTIMATE_FEATURES))
     estimate = F.lit(fit.level)
     for slot, (weight, centre) in enumerate(zip(fit.weights, fit.centres, strict=True)):

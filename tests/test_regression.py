@@ -56,6 +56,21 @@ def test_wide_gram_matches_numpy(spark):
     np.testing.assert_allclose(R.solve_normal(g), np.linalg.lstsq(Xw, yw, rcond=None)[0], rtol=1e-8)
 
 
+def test_gram_takes_all_partitions_in_one_job(spark):
+    """However many partitions there are: a job for each would leave the other tasks idle."""
+    df = spark.range(600).selectExpr("array(double(id), 1d) x", "double(2 * id) y")
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs(parts):
+        spark.sparkContext.setJobGroup(f"gram {parts}", "")
+        g = R.gram(df.repartition(parts), "x", "y", 2)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert (g.n, g.xtx[0, 1], g.xty[1]) == (600, 179700, 359400)
+        return len(tracker.getJobIdsForGroup(f"gram {parts}"))
+
+    assert jobs(12) == jobs(2)
+
+
 def test_singular_system_fails_clearly(spark):
     df = spark.createDataFrame([([1.0, 2.0], 1.0), ([2.0, 4.0], 2.0)], "x array<double>, y double")
     with pytest.raises(ValueError, match="singular"):
