@@ -143,6 +143,7 @@ def leaking_texts(texts: DataFrame, benchmark: DataFrame, id_col: str, text_col:
     masks = list(dict.fromkeys([*MASKS, *(tuple(range(row[0])) for row in short)]))
     bitmap = texts.sparkSession.sparkContext.broadcast(_bitmap(windows))
     hits = texts.mapInArrow(lambda batches: _document_hits(batches, bitmap.value, masks), "digest binary, hash long, near binary")
+    hits = materialize(hits)  # searched and verified by one Python worker per task, not two that both keep their memory
     verified = hits.join(windows, "hash").mapInArrow(_verify, "digest binary, number long, item_id long, equal_words long, item_words long")
     return verified.groupBy("digest", "number").agg(F.max("item_id").alias("item_id"), F.max("equal_words").alias("equal_words"), F.max("item_words").alias("item_words"))
 

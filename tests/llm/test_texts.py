@@ -284,6 +284,14 @@ def test_masks_hit_every_leak(words):
         assert any(all(i + at not in replaced for at in mask) for i, mask in starts), replaced
 
 
+def test_no_task_searches_and_verifies_at_once(spark):
+    """Two Python steps in one task would need twice the workers, each with its own memory of words."""
+    table = spark.createDataFrame([("one two three four five six seven eight",)], "text string")
+    leaks = decontamination.leaking_texts(table, table.selectExpr("1L item_id", "text"), "item_id", "text")
+    assert leaks._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert leaks.count() == 1
+
+
 def test_leaks_in_scripts_without_spaces_and_repeated_rows(spark):
     item = "東京の天気は明日も晴れるでしょう"
     docs = spark.createDataFrame([(1, f"前文。{item}と言った", "x")] * 2 + [(2, "東京の朝", "x"), (None, item, "x"), (3, None, "x")], DOCS)
