@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import classification as C
 from tessera.operators import text as X
 from tessera.plans import comments
+from tessera.sources.tables import spread
 
 from conftest import assert_matches_sql
 
@@ -281,3 +282,19 @@ def test_model_selection(spark, sf001):
         assert all(r["test_auc"] is None for r in rows if r["label"] == label and not r["chosen"])
         if best and best["strength"] == 0:
             assert best["test_auc"] == pytest.approx(plain[label, best["num_features"]], abs=0.02)
+
+
+def test_rows_of_one_row_group_are_dealt_evenly(spark, scratch):
+    """A file is split by bytes, but one task reads all of its only row group."""
+    spark.range(4000).coalesce(1).write.parquet(f"{scratch}/one")
+    slots = spark.sparkContext.defaultParallelism
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in before:
+            spark.conf.set(name, "256")
+        dealt = spread(spark.read.parquet(f"{scratch}/one")).groupBy(F.spark_partition_id()).count().collect()
+        assert max(r["count"] for r in dealt) <= 4000 // slots + slots
+        assert spread(spark.range(4000), 2, 100).rdd.getNumPartitions() == 40
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
