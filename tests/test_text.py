@@ -298,3 +298,9 @@ def test_rows_of_one_row_group_are_dealt_evenly(spark, scratch):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_large_tables_are_fitted_one_after_another(spark):
+    slots = spark.sparkContext.defaultParallelism
+    frame = lambda partitions: spark.range(0, 10, 1, partitions)
+    assert [C.fits_at_once([frame(1), frame(n)], 8) for n in (1, slots, 2 * slots, 9 * slots)] == [min(8, 2 * slots), 2, 1, 1]
