@@ -34,6 +34,8 @@ CIRCLE_BITS = 20
 SIMILAR_PERCENT = 80
 #: Shingles, on average, of the documents of one block: 16 MB.
 BLOCK_SHINGLES = 1 << 21
+#: Tables of bands and links are stored in a file per so many documents, or one per task that runs at once.
+DOCUMENTS_PER_FILE = 1 << 12
 
 _COORDINATES = BANDS * BAND_ROWS
 _ROWS_AT_ONCE = 512
@@ -157,7 +159,7 @@ def _links_of_open(members: DataFrame, texts: DataFrame, shingle_words: int) ->
     return meeting.groupBy("band", "open_block", "block").applyInArrow(lambda block: _link_blocks(block, shingle_words), "a long, b long")
 
 
-def _with_shared_bands(members: DataFrame) -> DataFrame:
+def _with_shared_bands(members: DataFrame, files: int) -> DataFrame:
     """``members`` with the bands of the same ``largest`` component as one, where
     that takes hardly more comparisons: its documents then meet the others once
     instead of once per band."""
@@ -167,13 +169,13 @@ def _with_shared_bands(members: DataFrame) -> DataFrame:
     together = members.select("largest", "doc_id", "main").distinct().groupBy("largest").agg(*counts).select("largest", comparisons.alias("together"))
     shared = apart.join(together, "largest").select("largest", (F.col("together") <= 4 * F.col("apart")).alias("shared"))
     band = F.when(F.col("shared"), F.xxhash64("largest")).otherwise(F.col("band")).alias("band")
-    return materialize(members.join(shared, "largest").select(band, "doc_id", "size", "main").distinct())
+    return materialize(members.join(shared, "largest").select(band, "doc_id", "size", "main").distinct().coalesce(files))
 
 
-def _links(buckets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+def _links(buckets: DataFrame, texts: DataFrame, shingle_words: int, files: int = 1 << 16) -> DataFrame:
     """Confirmed links that connect all linked documents that share a band.
     ``buckets`` has ``band``, ``first`` (the smallest document of the band),
-    ``doc_id`` and ``size``."""
+    ``doc_id`` and ``size``. What is stored of them takes at most so many ``files``."""
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         others = texts.select(F.col("doc_id").alias("first"), F.col("text").alias("first_text"))
@@ -185,7 +187,7 @@ def _links(buckets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
         found = connected_components(links).withColumnRenamed("node", "doc_id")
         placed = buckets.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         apart = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-        return materialize(placed.join(apart.select("band"), "band"))
+        return materialize(placed.join(apart.select("band"), "band").coalesce(files))
 
     smallest = buckets.groupBy("doc_id").agg(F.min("first").alias("first")).filter("first < doc_id")
     links = confirmed(smallest)
@@ -194,7 +196,7 @@ def _links(buckets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
     placed = apart_by(buckets, links)
     leading = placed.filter("doc_id = first").select("band", F.col("component").alias("leading"))
     apart = placed.join(leading, "band").filter("component != leading").select("doc_id", "first").distinct()
-    links = materialize(links.unionByName(confirmed(apart.join(smallest, ["doc_id", "first"], "left_anti"))))
+    links = links.unionByName(confirmed(apart.join(smallest, ["doc_id", "first"], "left_anti")))
 
     # what is left to compare are the others among themselves; bands with equal documents count once
     placed = apart_by(placed.drop("component"), links)
@@ -207,7 +209,7 @@ def _links(buckets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
     rest = rest.filter("least < most").groupBy("documents").agg(F.min_by("band", "band").alias("band"), F.min_by("largest", "band").alias("largest"))
     members = placed.filter("doc_id > first").join(rest.select("band", "largest"), "band")
     members = members.select("band", "largest", "doc_id", "size", (F.col("component") == F.col("largest")).alias("main"))
-    members = _with_shared_bands(materialize(members))
+    members = _with_shared_bands(materialize(members.coalesce(files)), files)
     return links.unionByName(_links_of_open(members, texts, shingle_words))
 
 
@@ -227,21 +229,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_
     sketches = materialize(
         texts.mapInArrow(lambda b: _sketch(b, shingle_words), "doc_id long, n_shingles long, digest binary, bands array<long>")
     )
+    files = max(docs.sparkSession.sparkContext.defaultParallelism, sketches.count() // DOCUMENTS_PER_FILE)
     classes = sketches.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     class_id = F.coalesce("class_id", "doc_id")
     bands = F.when(F.col("doc_id") == F.col("class_id"), F.col("bands")).alias("bands")  # one member stands for the class
-    classed = materialize(sketches.join(classes, "digest", "left").select("doc_id", "n_shingles", class_id.alias("class_id"), bands))
+    classed = materialize(sketches.join(classes, "digest", "left").select("doc_id", "n_shingles", class_id.alias("class_id"), bands).coalesce(files))
 
     buckets = classed.select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    buckets = materialize(buckets.join(shared.select("band", "first"), "band"))
+    buckets = materialize(buckets.join(shared.select("band", "first"), "band").coalesce(files))
 
     # texts are stored and shuffled rather than their sets, which are larger and can't be compressed
     folder = fresh_folder(docs.sparkSession, "near_dedup")
     in_bands = texts.join(buckets.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
     in_bands.write.option("compression", "zstd").parquet(folder)
     stored = docs.sparkSession.read.schema("doc_id long, text string").parquet(folder)
-    components = connected_components(_links(buckets, stored, shingle_words))
+    components = connected_components(_links(buckets, stored, shingle_words, files))
 
     joined = classed.join(components, classed["class_id"] == components["node"], "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))

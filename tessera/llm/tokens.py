@@ -16,6 +16,8 @@ from array import array
 
 from tokenizers import Tokenizer
 
+from tessera.llm.workers import kept_by_worker
+
 #: Words remembered per worker, about 100 MB.
 REMEMBERED_WORDS = 1 << 19
 #: Marks that often end a word. Tokenizers cut before them if a letter precedes.
@@ -101,11 +103,10 @@ class TextEncoder:
         return self.at_start[first] + b"".join(map(self.after_space.__getitem__, words))
 
 
-@functools.lru_cache(maxsize=2)
 def text_encoder(tokenizer_file: str) -> TextEncoder:
     """The worker's encoder for a file, kept from task to task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
-    return TextEncoder(tokenizer_file)
+    return kept_by_worker(TextEncoder, tokenizer_file)
 
 
 def tokenizer_file(name: str) -> str:

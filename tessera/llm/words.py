@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable
 
 import numpy as np
 import xxhash
 
+from tessera.llm.workers import kept_by_worker
+
 #: Words remembered per worker, about 20 MB; the memory starts anew when full.
 REMEMBERED_WORDS = 1 << 17
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -43,10 +44,9 @@ class WordHashes(dict):
         return hashes[hashes != 0]
 
 
-@functools.cache
 def word_hashes(form: Callable[[bytes], bytes]) -> WordHashes:
     """The worker's hashes for a form of words, kept from task to task."""
-    return WordHashes(form)
+    return kept_by_worker(WordHashes, form)
 
 
 def window_hashes(words: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:

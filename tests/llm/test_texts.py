@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm import components, decontamination, language, line_dedup, near_dedup, packing, quality, token_files, tokens
 from tessera.llm.tokens import text_encoder, tokenizer_file
+from tessera.llm.words import exact, word_hashes
 from tessera.sources.storage import fresh_folder
 
 DOCS = "doc_id long, text string, lang string"
@@ -57,6 +59,15 @@ def test_forgotten_words_are_encoded_anew(monkeypatch):
         assert len(encoder.after_space) + len(encoder.after_space.older) <= 20
 
 
+def test_a_worker_forgets_what_an_earlier_step_remembered():
+    file = tokenizer_file("byte_bpe_50k.json")
+    encoder = weakref.ref(text_encoder(file))
+    assert text_encoder(file) is encoder()
+    hashes = word_hashes(exact)
+    assert encoder() is None
+    assert word_hashes(exact) is hashes
+
+
 def test_every_token_lies_in_one_piece(spark, odd):
     texts = [(i, " ".join(made_words(i, i * 7 % 90)), "x") for i in range(10, 200)]
     docs = odd.unionByName(spark.createDataFrame(texts, DOCS).repartition(3))
